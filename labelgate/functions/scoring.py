@@ -91,7 +91,12 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     paths (null, or the only paths the query may see).
     """
     empty = pd.DataFrame(
-        {"request_id": pd.Series([], dtype="int64"), "chunk_id": [], "path": [], "score": pd.Series([], dtype="float64")}
+        {
+            "request_id": np.array([], dtype=np.int64),
+            "chunk_id": np.array([], dtype=object),
+            "path": np.array([], dtype=object),
+            "score": np.array([], dtype=np.float64),
+        }
     )
     if len(entries) == 0 or len(queries) == 0:
         return empty
@@ -136,9 +141,9 @@ def top_vectors_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -
     """
     empty = pd.DataFrame(
         {
-            "query_id": pd.Series([], dtype="int64"),
-            "neighbour_id": pd.Series([], dtype="int64"),
-            "score": pd.Series([], dtype="float64"),
+            "query_id": np.array([], dtype=np.int64),
+            "neighbour_id": np.array([], dtype=np.int64),
+            "score": np.array([], dtype=np.float64),
         }
     )
     if len(entries) == 0 or len(queries) == 0:

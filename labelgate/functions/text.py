@@ -51,7 +51,9 @@ def _histogram(buckets: pd.Series, dim: int) -> pd.DataFrame:
         rows = np.repeat(np.arange(n), lengths)
         np.add.at(dense, (rows, flat), 1.0)
     norms = np.sqrt((dense * dense).sum(axis=1))
-    return pd.DataFrame({"embedding": list(dense.astype(np.float32)), "norm": norms})
+    vectors = np.empty(n, dtype=object)
+    vectors[:] = list(dense.astype(np.float32))
+    return pd.DataFrame({"embedding": vectors, "norm": norms})
 
 
 @pandas_udf(VECTOR_TYPE)

@@ -58,7 +58,9 @@ class BatchModelEmbedder:
                 state["model"] = load()
             arr = np.asarray(state["model"](texts.fillna("").tolist()), dtype=np.float64).reshape(len(texts), dim)
             norms = np.sqrt((arr * arr).sum(axis=1))
-            return pd.DataFrame({"embedding": list(arr.astype(np.float32)), "norm": norms})
+            vectors = np.empty(len(texts), dtype=object)
+            vectors[:] = list(arr.astype(np.float32))
+            return pd.DataFrame({"embedding": vectors, "norm": norms})
 
         return embed(text)
 

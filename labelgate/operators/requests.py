@@ -97,6 +97,8 @@ def parse_requests(raw: DataFrame) -> DataFrame:
         ),
     )
     filters = F.transform_values(F.col("filt"), lambda k, v: _string_list(v))
+    dept = F.col("filt")["departments"]
+    form = F.when(dept.isNull(), F.lit(None)).when(_is_string(dept), F.lit("string")).otherwise(F.lit("list"))
     checked = step.withColumn("error", error)
     valid = F.col("error").isNull()
     return checked.select(
@@ -106,9 +108,13 @@ def parse_requests(raw: DataFrame) -> DataFrame:
         F.when(valid & F.col("has_custom_inputs"), filters).cast(FILTERS_TYPE).alias("filters"),
         "has_custom_inputs",
         "error",
+        F.when(valid & F.col("has_custom_inputs"), form).alias("departments_form"),
     )
 
 
+REQUEST_COLUMNS = ["request_id", "received_at", "messages", "filters", "has_custom_inputs", "error"]
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per invalid request: request_id, error."""
     return requests.where(F.col("error").isNotNull()).select("request_id", "error")
@@ -144,6 +150,7 @@ def with_search_params(requests: DataFrame, k: int = DEFAULT_K, query_type: str
         "received_at",
         "filters",
         "has_custom_inputs",
+        "departments_form",
         last["content"].alias("question"),
         F.lit(k).cast("int").alias("k"),
         F.lit(query_type).alias("query_type"),
