@@ -52,7 +52,8 @@ def _histogram(buckets: pd.Series, dim: int) -> pd.DataFrame:
         np.add.at(dense, (rows, flat), 1.0)
     norms = np.sqrt((dense * dense).sum(axis=1))
     vectors = np.empty(n, dtype=object)
-    vectors[:] = list(dense.astype(np.float32))
+    for i, row in enumerate(dense.astype(np.float32)):
+        vectors[i] = row
     return pd.DataFrame({"embedding": vectors, "norm": norms})
 
 

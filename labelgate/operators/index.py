@@ -59,7 +59,8 @@ class BatchModelEmbedder:
             arr = np.asarray(state["model"](texts.fillna("").tolist()), dtype=np.float64).reshape(len(texts), dim)
             norms = np.sqrt((arr * arr).sum(axis=1))
             vectors = np.empty(len(texts), dtype=object)
-            vectors[:] = list(arr.astype(np.float32))
+            for i, row in enumerate(arr.astype(np.float32)):
+                vectors[i] = row
             return pd.DataFrame({"embedding": vectors, "norm": norms})
 
         return embed(text)

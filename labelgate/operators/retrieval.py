@@ -123,10 +123,22 @@ def similarity_join(
         "gb", "request_id", "qvec", "qnorm", "paths"
     )
 
+    return score_blocks(routed_e, routed_q, k)
+
+
+def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:
+    """Top-k hits per request from entries and requests that share a block number ``gb``.
+
+    routed_entries: gb, chunk_id, path, embedding, norm.
+    routed_queries: gb, request_id, qvec, qnorm, paths.
+    """
+
     def score(left, right):
         return top_chunks_in_block(left, right, k)
 
-    candidates = routed_e.groupBy("gb").cogroup(routed_q.groupBy("gb")).applyInPandas(score, _CANDIDATE_SCHEMA)
+    candidates = (
+        routed_entries.groupBy("gb").cogroup(routed_queries.groupBy("gb")).applyInPandas(score, _CANDIDATE_SCHEMA)
+    )
     ranked = rank_candidates(candidates, k, "request_id", [F.desc("score"), F.asc("chunk_id"), F.asc("path")])
     return ranked.select(*HIT_COLUMNS)
 
@@ -157,8 +169,10 @@ def project_hits(hits: DataFrame, index: DataFrame) -> DataFrame:
     return joined.select("request_id", "rank", "chunk_id", "chunked_text", "path")
 
 
-def nearest_vectors(vectors: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Exact label-filtered neighbours of every vector among the others with its label.
+def nearest_vectors(
+    vectors: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS, queries: DataFrame | None = None
+) -> DataFrame:
+    """Exact label-filtered neighbours of every vector (or of ``queries``) among the others with its label.
 
     vectors: vec_id, embedding, label (null labels get no neighbours).
     Returns vec_id, rank, neighbour_id, score (dot product, rounded).
@@ -168,12 +182,20 @@ def nearest_vectors(vectors: DataFrame, k: int = 5, block_rows: int = DEFAULT_BL
     )
     blocks = label_blocks(v, "label", block_rows)
     routed_e = _route_entries(v, blocks, "label", ["vec_id"]).select("gb", "vec_id", "embedding")
-    q = v.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("qvec"), F.array("label").alias("allowed"))
+    qsrc = v if queries is None else v.join(queries.select("vec_id"), "vec_id", "left_semi")
+    q = qsrc.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("qvec"), F.array("label").alias("allowed"))
     routed_q = _route_queries(q, blocks, "allowed", False).select("gb", "query_id", "qvec")
+    return score_vector_blocks(routed_e, routed_q, k)
+
+
+def score_vector_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:
+    """Top-k neighbours per query vector from entries and queries sharing a block number ``gb``."""
 
     def score(left, right):
         return top_vectors_in_block(left, right, k)
 
-    candidates = routed_e.groupBy("gb").cogroup(routed_q.groupBy("gb")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
+    candidates = (
+        routed_entries.groupBy("gb").cogroup(routed_queries.groupBy("gb")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
+    )
     ranked = rank_candidates(candidates, k, "query_id", [F.desc("score"), F.asc("neighbour_id")])
     return ranked.select(F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "score")
