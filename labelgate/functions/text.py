@@ -45,11 +45,12 @@ def token_buckets(text: Column, dim: int = DIMENSION) -> Column:
 def _histogram(buckets: pd.Series, dim: int) -> pd.DataFrame:
     n = len(buckets)
     lengths = np.fromiter((0 if b is None else len(b) for b in buckets), dtype=np.int64, count=n)
-    dense = np.zeros((n, dim), dtype=np.float64)
     if lengths.sum():
         flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets if b is not None and len(b)])
-        rows = np.repeat(np.arange(n), lengths)
-        np.add.at(dense, (rows, flat), 1.0)
+        rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+        dense = np.bincount(rows * dim + flat, minlength=n * dim).reshape(n, dim).astype(np.float64)
+    else:
+        dense = np.zeros((n, dim), dtype=np.float64)
     norms = np.sqrt((dense * dense).sum(axis=1))
     vectors = np.empty(n, dtype=object)
     for i, row in enumerate(dense.astype(np.float32)):

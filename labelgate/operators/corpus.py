@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgate.session import spread
 from labelgate.functions.text import content_hash, position_key, word_windows, words
 
 DOC_COLUMNS = ["doc_id", "path", "departments", "title", "body", "lang", "modified_at"]
@@ -54,7 +55,7 @@ def merge_documents(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def chunk_documents(docs: DataFrame, text: str = "body", size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """Overlapping word windows of each document: doc_id, path, departments, chunk_seq, chunked_text, n_words."""
-    windows = docs.select(
+    windows = spread(docs).select(
         "doc_id", "path", "departments", F.explode(word_windows(words(F.col(text)), size, overlap)).alias("w")
     )
     return windows.select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from labelgate.functions.text import DIMENSION, EMBEDDER_NAME, VECTOR_TYPE, content_hash, lexical_vector, token_buckets
+from labelgate.session import spread
 from labelgate.sources import index_store
 
 ENTRY_COLUMNS = ["chunk_id", "path", "chunked_text", "departments"]
@@ -84,7 +85,8 @@ def embed_entries(entries: DataFrame, embedder=None) -> DataFrame:
     embedder = embedder or LexicalEmbedder()
     v = embedder.vector(F.col("chunked_text"))
     return (
-        entries.withColumn("content_hash", content_hash(F.col("chunked_text")))
+        spread(entries)
+        .withColumn("content_hash", content_hash(F.col("chunked_text")))
         .withColumn("_v", v)
         .select(*ENTRY_COLUMNS, "content_hash", F.col("_v.embedding").alias("embedding"), F.col("_v.norm").alias("norm"))
     )
@@ -102,7 +104,7 @@ def embed_text(chunks: DataFrame) -> DataFrame:
 
 def sparse_counts(df: DataFrame, key: str, text: str) -> DataFrame:
     """(key, bucket, count) for every bucket with a non-zero count of a text column."""
-    exploded = df.select(key, F.explode(token_buckets(F.col(text))).alias("bucket"))
+    exploded = spread(df).select(key, F.explode(token_buckets(F.col(text))).alias("bucket"))
     return exploded.groupBy(key, "bucket").agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 

@@ -126,6 +126,17 @@ def similarity_join(
     return score_blocks(routed_e, routed_q, k)
 
 
+def _by_block(entries: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hash-partition both sides by block into the session's shuffle partition count.
+
+    Scoring is CPU-bound while its input is small, so the partition count is
+    fixed explicitly rather than left to adaptive coalescing, which would pack
+    many blocks into a few tasks.  The co-group then needs no further shuffle.
+    """
+    n = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return entries.repartition(n, "gb"), queries.repartition(n, "gb")
+
+
 def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:
     """Top-k hits per request from entries and requests that share a block number ``gb``.
 
@@ -136,9 +147,8 @@ def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -
     def score(left, right):
         return top_chunks_in_block(left, right, k)
 
-    candidates = (
-        routed_entries.groupBy("gb").cogroup(routed_queries.groupBy("gb")).applyInPandas(score, _CANDIDATE_SCHEMA)
-    )
+    e, q = _by_block(routed_entries, routed_queries)
+    candidates = e.groupBy("gb").cogroup(q.groupBy("gb")).applyInPandas(score, _CANDIDATE_SCHEMA)
     ranked = rank_candidates(candidates, k, "request_id", [F.desc("score"), F.asc("chunk_id"), F.asc("path")])
     return ranked.select(*HIT_COLUMNS)
 
@@ -194,8 +204,7 @@ def score_vector_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k:
     def score(left, right):
         return top_vectors_in_block(left, right, k)
 
-    candidates = (
-        routed_entries.groupBy("gb").cogroup(routed_queries.groupBy("gb")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
-    )
+    e, q = _by_block(routed_entries, routed_queries)
+    candidates = e.groupBy("gb").cogroup(q.groupBy("gb")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
     ranked = rank_candidates(candidates, k, "query_id", [F.desc("score"), F.asc("neighbour_id")])
     return ranked.select(F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "score")

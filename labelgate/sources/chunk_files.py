@@ -44,13 +44,10 @@ def read_chunks_csv(spark: SparkSession, path: str) -> DataFrame:
 # --- versioned chunk table with change capture ----------------------------------------
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    from labelgate.session import list_dir_names, path_exists
+    from labelgate.session import list_dir_names
 
-    out = []
-    for name in list_dir_names(spark, f"{root}/_commits"):
-        if name.startswith("v") and path_exists(spark, f"{root}/_commits/{name}/_SUCCESS"):
-            out.append(int(name[1:]))
-    return sorted(out)
+    names = list_dir_names(spark, f"{root}/_commits")
+    return sorted(int(n[1:-5]) for n in names if n.startswith("v") and n.endswith(".json"))
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -83,7 +80,8 @@ def replace_chunk_table(chunks: DataFrame, root: str, schema=None) -> int:
     table carries its own change feed.  A version is visible once committed.
     """
     from pyspark.sql import functions as F
-    from pyspark.sql import types as T
+
+    from labelgate.session import write_text_file
 
     spark = chunks.sparkSession
     schema = schema or CHUNK_SCHEMA
@@ -97,10 +95,7 @@ def replace_chunk_table(chunks: DataFrame, root: str, schema=None) -> int:
         row_changes(old, new).withColumn("commit_version", F.lit(version).cast("bigint")).write.mode(
             "errorifexists"
         ).parquet(f"{root}/_changes/v{version:06d}")
-    commit = T.StructType([T.StructField("version", T.LongType())])
-    spark.createDataFrame([(version,)], commit).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/_commits/v{version:06d}"
-    )
+    write_text_file(spark, f"{root}/_commits/v{version:06d}.json", f'{{"version": {version}}}')
     return version
 
 

@@ -4,7 +4,7 @@ Layout below an index root::
 
     <root>/v000000/label_key=<md5 of label>/part-*.parquet   entries of version 0
     <root>/v000003/...                                       a later sync
-    <root>/_commits/v000003/part-*.json                      one row: version, embedder, dim
+    <root>/_commits/v000003.json                             version, embedder, dim
 
 A version becomes visible only when its commit record has been written after
 its data, so readers never see a partial sync.  The label itself is stored as a
@@ -15,11 +15,13 @@ skip whole folders (null labels go to the default partition).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelgate.session import list_dir_names, path_exists
+from labelgate.session import list_dir_names, read_text_file, write_text_file
 
 INDEX_COLUMNS = ["chunk_id", "path", "chunked_text", "departments", "content_hash", "embedding", "norm"]
 
@@ -36,16 +38,6 @@ INDEX_SCHEMA = T.StructType(
     ]
 )
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("embedder", T.StringType()),
-        T.StructField("dim", T.IntegerType()),
-        T.StructField("source_version", T.LongType()),
-    ]
-)
-
-
 def label_key(label) -> F.Column:
     """Partition value of a label: its MD5, null for a null label."""
     return F.md5(label)
@@ -57,11 +49,7 @@ def _version_dir(root: str, version: int) -> str:
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     names = list_dir_names(spark, f"{root}/_commits")
-    out = []
-    for name in names:
-        if name.startswith("v") and path_exists(spark, f"{root}/_commits/{name}/_SUCCESS"):
-            out.append(int(name[1:]))
-    return sorted(out)
+    return sorted(int(n[1:-5]) for n in names if n.startswith("v") and n.endswith(".json"))
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -75,8 +63,10 @@ def index_exists(spark: SparkSession, root: str) -> bool:
 
 def read_commit(spark: SparkSession, root: str, version: int | None = None) -> dict:
     version = current_version(spark, root) if version is None else version
-    row = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits/v{version:06d}").first()
-    return row.asDict()
+    return json.loads(read_text_file(spark, f"{root}/_commits/v{version:06d}.json"))
+
+
+ROWS_PER_FILE = 20000
 
 
 def write_version(
@@ -87,23 +77,33 @@ def write_version(
     dim: int,
     source_version: int = 0,
     partitions: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Write one index version, then its commit record.
 
-    Rows are range-partitioned by (label, chunk_id) before the write, so a hot
-    label is split over several tasks while each task writes few label folders.
+    Each label is cut into ceil(entries / rows_per_file) hash buckets and rows
+    are shuffled by (label, bucket), so a hot label is written by many tasks
+    while every task writes few label folders.  The per-label counts come from
+    a pass over the label column only; the embedded rows are computed once.
     """
     spark = entries.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = entries.select(*INDEX_COLUMNS).withColumn("label_key", label_key(F.col("departments")))
+    counts = data.groupBy("label_key").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("label_key").alias("_lk"), F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int").alias("_nb")
+    )
+    bucketed = data.join(counts, data["label_key"].eqNullSafe(counts["_lk"])).withColumn(
+        "_bucket", F.pmod(F.xxhash64("chunk_id", "path"), F.col("_nb"))
+    )
     (
-        data.repartitionByRange(n, "label_key", "chunk_id")
+        bucketed.repartition(n, "label_key", "_bucket")
+        .drop("_lk", "_nb", "_bucket")
         .write.mode("errorifexists")
         .partitionBy("label_key")
         .parquet(_version_dir(root, version))
     )
-    commit = spark.createDataFrame([(version, embedder, dim, source_version)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/v{version:06d}")
+    record = {"version": version, "embedder": embedder, "dim": dim, "source_version": source_version}
+    write_text_file(spark, f"{root}/_commits/v{version:06d}.json", json.dumps(record))
 
 
 def read_index(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
