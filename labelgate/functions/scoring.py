@@ -84,11 +84,50 @@ def stack(vectors: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
+def _label_codes(labels: pd.Series) -> tuple[np.ndarray, dict]:
+    """Integer code per entry label (null gets -1) and the code of every distinct label."""
+    codes, uniques = pd.factorize(labels, use_na_sentinel=True)
+    return codes, {u: i for i, u in enumerate(uniques)}
+
+
+def allowed_mask(
+    n: int,
+    label_codes: np.ndarray,
+    code_of: dict,
+    allowed,
+    paths: np.ndarray | None = None,
+    allowed_paths=None,
+    cells: np.ndarray | None = None,
+    allowed_cells=None,
+) -> np.ndarray | None:
+    """Entries of a block one query may see, or None when it may see all of them."""
+    mask = None
+    if allowed is not None:
+        wanted = [code_of[a] for a in allowed if a in code_of]
+        mask = np.isin(label_codes, np.asarray(wanted, dtype=label_codes.dtype))
+    if allowed_paths is not None and paths is not None:
+        keep = set(allowed_paths)
+        m = np.fromiter((p in keep for p in paths), dtype=bool, count=n)
+        mask = m if mask is None else mask & m
+    if allowed_cells is not None and cells is not None:
+        m = np.isin(cells, np.asarray(allowed_cells, dtype=cells.dtype))
+        mask = m if mask is None else mask & m
+    return mask
+
+
+def _cells(entries: pd.DataFrame) -> np.ndarray | None:
+    if "cell" not in entries or entries["cell"].isna().all():
+        return None
+    return entries["cell"].fillna(-1).to_numpy(dtype=np.int64)
+
+
 def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """Best k chunks of one block for every query routed to it (cosine).
 
-    entries: chunk_id, path, embedding, norm.  queries: request_id, qvec, qnorm,
-    paths (null, or the only paths the query may see).
+    entries: chunk_id, path, label, cell, embedding, norm.  queries: request_id,
+    qvec, qnorm, allowed (labels, or null for all), paths (null for all), cells
+    (null for all).  A block may hold several labels; each query only scores
+    the entries it is allowed to see.
     """
     empty = pd.DataFrame(
         {
@@ -101,20 +140,26 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     if len(entries) == 0 or len(queries) == 0:
         return empty
     entries = entries.sort_values(["chunk_id", "path"], kind="stable").reset_index(drop=True)
+    n = len(entries)
     e = stack(entries["embedding"])
     en = entries["norm"].to_numpy(dtype=np.float64)
     chunk_ids = entries["chunk_id"].to_numpy(dtype=object)
     paths = entries["path"].to_numpy(dtype=object)
+    codes, code_of = _label_codes(entries["label"])
+    cells = _cells(entries)
     req_ids = queries["request_id"].to_numpy(dtype=np.int64)
+    allowed = queries["allowed"].to_numpy(dtype=object)
+    allowed_paths = queries["paths"].to_numpy(dtype=object)
+    allowed_cells = queries["cells"].to_numpy(dtype=object) if "cells" in queries else np.full(len(queries), None)
     out_req, out_pos, out_score = [], [], []
     batch = 2048
     for start in range(0, len(queries), batch):
         qb = queries.iloc[start : start + batch]
         s = cosine_scores(stack(qb["qvec"]), qb["qnorm"].to_numpy(dtype=np.float64), e, en)
-        for row, allowed in enumerate(qb["paths"].to_numpy(dtype=object)):
-            if allowed is not None:
-                keep = set(allowed)
-                mask = np.fromiter((p in keep for p in paths), dtype=bool, count=len(paths))
+        for row in range(len(qb)):
+            i = start + row
+            mask = allowed_mask(n, codes, code_of, allowed[i], paths, allowed_paths[i], cells, allowed_cells[i])
+            if mask is not None:
                 s[row, ~mask] = -np.inf
         for row, sel in enumerate(select_top_k(s, k)):
             if len(sel):
@@ -135,9 +180,11 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
 
 
 def top_vectors_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Best k vectors of one block for every query vector routed to it (dot product, self excluded).
+    """Best k vectors of one block for every query vector routed to it (dot product).
 
-    entries: vec_id, embedding.  queries: query_id, qvec.
+    entries: vec_id, label, cell, embedding.  queries: query_id, qvec, qlabel,
+    cells (null for all).  A query scores only entries with its own label and
+    never itself.
     """
     empty = pd.DataFrame(
         {
@@ -149,9 +196,14 @@ def top_vectors_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -
     if len(entries) == 0 or len(queries) == 0:
         return empty
     entries = entries.sort_values("vec_id", kind="stable").reset_index(drop=True)
+    n = len(entries)
     e = stack(entries["embedding"])
     ids = entries["vec_id"].to_numpy(dtype=np.int64)
+    codes, code_of = _label_codes(entries["label"])
+    cells = _cells(entries)
     qids = queries["query_id"].to_numpy(dtype=np.int64)
+    qlabels = queries["qlabel"].to_numpy(dtype=object)
+    qcells = queries["cells"].to_numpy(dtype=object) if "cells" in queries else np.full(len(queries), None)
     out_q, out_n, out_s = [], [], []
     batch = 2048
     for start in range(0, len(queries), batch):
@@ -159,6 +211,10 @@ def top_vectors_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -
         s = dot_scores(stack(qb["qvec"]), e)
         qb_ids = qids[start : start + batch]
         s[qb_ids[:, None] == ids[None, :]] = -np.inf
+        for row in range(len(qb)):
+            i = start + row
+            mask = allowed_mask(n, codes, code_of, [qlabels[i]], None, None, cells, qcells[i])
+            s[row, ~mask] = -np.inf
         for row, sel in enumerate(select_top_k(s, k)):
             if len(sel):
                 out_q.append(np.full(len(sel), qb_ids[row], dtype=np.int64))

@@ -8,19 +8,23 @@ never take one of the ``k`` slots.
 
 Plan shape (no cross join, no pair explosion):
 
-1. Count entries per label and split every label into blocks of about
-   ``block_rows`` entries; a hot label becomes many blocks, so its work is
-   spread over many tasks.  Blocks get dense global numbers.
-2. Route each entry to its block, and each request to every block of every
-   label it may see (an equi-join on the label; unconstrained requests are
-   replicated over all block numbers with a scalar subquery bound).
+1. Count entries per routing key (the label, or label and cell) and lay the
+   keys end to end in key order.  Cutting that sequence every ``block_rows``
+   rows gives blocks of even size: a hot label spans many blocks, so its work
+   is spread over many tasks, while small labels share a block.
+2. Route each entry to its block, and each request to the blocks that hold the
+   keys it may see (an equi-join on the key and a range explode; unconstrained
+   requests are replicated over all blocks, bounded by a scalar subquery).
 3. Co-group entries and requests by block and score each group with one
-   matrix product in an Arrow-batched task, keeping the best ``k`` per request.
+   matrix product in an Arrow-batched task.  Inside the block, each request is
+   masked to its allowed labels, paths and cells and keeps its best ``k``.
 4. Rank the few candidates per request with a window limited to ``k``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +32,8 @@ from pyspark.sql import types as T
 from labelgate.functions.scoring import top_chunks_in_block, top_vectors_in_block
 from labelgate.functions.text import lexical_vector
 
-DEFAULT_BLOCK_ROWS = 4096
+MAX_BLOCK_ROWS = 4096
+MIN_BLOCK_ROWS = 256
 
 HIT_COLUMNS = ["request_id", "rank", "chunk_id", "path", "score"]
 
@@ -50,42 +55,56 @@ _NEIGHBOUR_SCHEMA = T.StructType(
 )
 
 
-def label_blocks(entries: DataFrame, label: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """One row per label (null included): n entries, nb blocks and the first global block number.
+def choose_block_rows(entries: DataFrame, block_rows: int | None = None) -> int:
+    """Rows per block: the given value, or enough blocks to keep every task slot busy (256 to 4096 rows)."""
+    if block_rows:
+        return int(block_rows)
+    slots = entries.sparkSession.sparkContext.defaultParallelism
+    total = entries.count()
+    return int(min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, math.ceil(total / (2 * slots)))))
+
+
+def key_ranges(entries: DataFrame, key: Column, block_rows: int) -> DataFrame:
+    """One row per routing key (null included): n, start row, first and last block.
 
-    The table has one row per distinct label, so it stays small; the running
-    sum that numbers the blocks runs over those few rows only.
+    The table has one row per distinct key, so the running sum that lays the
+    keys end to end runs over a small table.
     """
-    counts = entries.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("nb", F.ceil(F.col("n") / F.lit(block_rows)).cast("int"))
-    order = Window.orderBy(F.col("label").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn("base", (F.sum("nb").over(order) - F.col("nb")).cast("int"))
-
-
-def _route_entries(entries: DataFrame, blocks: DataFrame, label: str, key: list[str]) -> DataFrame:
-    b = blocks.select(F.col("label").alias("_label"), "nb", "base")
-    joined = entries.join(b, entries[label].eqNullSafe(b["_label"]))
-    gb = F.col("base") + F.pmod(F.xxhash64(*key), F.col("nb")).cast("int")
-    return joined.withColumn("gb", gb).drop("_label", "nb", "base")
-
-
-def _route_queries(queries: DataFrame, blocks: DataFrame, allowed: str, allow_unconstrained: bool) -> DataFrame:
-    """Queries with one row per block they may see; ``allowed`` is an array of labels or null (all)."""
-    b = blocks.where(F.col("label").isNotNull()).select(F.col("label").alias("_label"), "nb", "base")
-    constrained = (
-        queries.where(F.col(allowed).isNotNull())
-        .select("*", F.explode(F.array_distinct(F.col(allowed))).alias("_want"))
-        .join(b, F.col("_want") == F.col("_label"))
-        .select("*", F.explode(F.sequence(F.col("base"), F.col("base") + F.col("nb") - 1)).alias("gb"))
-        .drop("_want", "_label", "nb", "base")
+    counts = entries.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    order = Window.orderBy(F.col("key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.sum("n").over(order) - F.col("n")
+    return counts.withColumn("start", start).select(
+        "key",
+        "n",
+        "start",
+        F.floor(F.col("start") / block_rows).cast("int").alias("first_block"),
+        F.floor((F.col("start") + F.col("n") - 1) / block_rows).cast("int").alias("last_block"),
     )
-    if not allow_unconstrained:
-        return constrained
-    n_blocks = blocks.select(F.sum("nb")).scalar()
-    everything = queries.where(F.col(allowed).isNull()).select(
-        "*", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("gb")
+
+
+def route_entries(entries: DataFrame, key: Column, ranges: DataFrame, ids: list[str], block_rows: int) -> DataFrame:
+    """Entries with ``gb``: the block of a pseudo-random position inside their key's row range."""
+    r = ranges.select(F.col("key").alias("_key"), F.col("n").alias("_n"), F.col("start").alias("_start"))
+    joined = entries.withColumn("_k", key).join(r, F.col("_k").eqNullSafe(F.col("_key")))
+    pos = F.col("_start") + F.pmod(F.xxhash64(*ids), F.col("_n"))
+    return joined.withColumn("gb", F.floor(pos / block_rows).cast("int")).drop("_k", "_key", "_n", "_start")
+
+
+def route_by_keys(queries: DataFrame, wanted: Column, ranges: DataFrame) -> DataFrame:
+    """Queries with one row per block holding a key they want (``wanted`` is an array of keys)."""
+    r = ranges.select(F.col("key").alias("_key"), "first_block", "last_block")
+    return (
+        queries.select("*", F.explode(F.array_distinct(wanted)).alias("_want"))
+        .join(r, F.col("_want") == F.col("_key"))
+        .select("*", F.explode(F.sequence("first_block", "last_block")).alias("gb"))
+        .drop("_want", "_key", "first_block", "last_block")
     )
-    return constrained.unionByName(everything)
+
+
+def route_everywhere(queries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Queries with one row per block of the whole index."""
+    last = ranges.select(F.max("last_block")).scalar()
+    return queries.select("*", F.explode(F.sequence(F.lit(0), last)).alias("gb"))
 
 
 def embed_queries(queries: DataFrame, text: str = "question") -> DataFrame:
@@ -95,43 +114,24 @@ def embed_queries(queries: DataFrame, text: str = "question") -> DataFrame:
     ).drop("_v")
 
 
-def rank_candidates(candidates: DataFrame, k: int, by: str, order: list[Column], rank_name: str = "rank") -> DataFrame:
-    w = Window.partitionBy(by).orderBy(*order)
-    return candidates.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
-
+def rank_candidates(candidates: DataFrame, k: int, by: str, order: list[Column]) -> DataFrame:
+    """Top k candidates per ``by`` key, ranked 1..k.
 
-def similarity_join(
-    queries: DataFrame,
-    entries: DataFrame,
-    k: int = 5,
-    allow_unconstrained: bool = True,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Top-k entries per query under label and path filters.
-
-    queries: request_id, qvec, qnorm, departments (array or null), paths (array or null).
-    entries: chunk_id, path, departments, embedding, norm.
-    Returns request_id, rank, chunk_id, path, score.
+    A request may reach one block through two of its labels, so a candidate can
+    arrive twice; equal candidates share a dense rank and one copy is kept.
+    The duplicate removal reuses the window's partitioning by ``by``.
     """
-    e = entries.select("chunk_id", "path", "departments", "embedding", "norm")
-    blocks = label_blocks(e, "departments", block_rows)
-    routed_e = _route_entries(e, blocks, "departments", ["chunk_id", "path"]).select(
-        "gb", "chunk_id", "path", "embedding", "norm"
-    )
-    q = queries.select("request_id", "qvec", "qnorm", "departments", "paths")
-    routed_q = _route_queries(q, blocks, "departments", allow_unconstrained).select(
-        "gb", "request_id", "qvec", "qnorm", "paths"
-    )
-
-    return score_blocks(routed_e, routed_q, k)
+    w = Window.partitionBy(by).orderBy(*order)
+    ranked = candidates.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+    return ranked.dropDuplicates([by, "rank"])
 
 
 def _by_block(entries: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Hash-partition both sides by block into the session's shuffle partition count.
 
-    Scoring is CPU-bound while its input is small, so the partition count is
-    fixed explicitly rather than left to adaptive coalescing, which would pack
-    many blocks into a few tasks.  The co-group then needs no further shuffle.
+    Scoring is CPU-bound, so the partition count is fixed explicitly rather
+    than left to adaptive coalescing, which would pack many blocks into a few
+    tasks.  The co-group then needs no further shuffle.
     """
     n = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return entries.repartition(n, "gb"), queries.repartition(n, "gb")
@@ -140,8 +140,8 @@ def _by_block(entries: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFr
 def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:
     """Top-k hits per request from entries and requests that share a block number ``gb``.
 
-    routed_entries: gb, chunk_id, path, embedding, norm.
-    routed_queries: gb, request_id, qvec, qnorm, paths.
+    routed_entries: gb, chunk_id, path, label, cell, embedding, norm.
+    routed_queries: gb, request_id, qvec, qnorm, allowed, paths, cells.
     """
 
     def score(left, right):
@@ -153,22 +153,58 @@ def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -
     return ranked.select(*HIT_COLUMNS)
 
 
+def similarity_join(
+    queries: DataFrame,
+    entries: DataFrame,
+    k: int = 5,
+    allow_unconstrained: bool = True,
+    block_rows: int | None = None,
+) -> DataFrame:
+    """Top-k entries per query under label and path filters.
+
+    queries: request_id, qvec, qnorm, departments (array or null), paths (array or null).
+    entries: chunk_id, path, departments, embedding, norm.
+    Returns request_id, rank, chunk_id, path, score.
+    """
+    e = entries.select("chunk_id", "path", F.col("departments").alias("label"), "embedding", "norm")
+    rows = choose_block_rows(e, block_rows)
+    ranges = key_ranges(e, F.col("label"), rows)
+    routed_e = route_entries(e, F.col("label"), ranges, ["chunk_id", "path"], rows).select(
+        "gb", "chunk_id", "path", "label", F.lit(None).cast("int").alias("cell"), "embedding", "norm"
+    )
+    q = queries.select(
+        "request_id",
+        "qvec",
+        "qnorm",
+        F.col("departments").alias("allowed"),
+        "paths",
+        F.lit(None).cast("array<int>").alias("cells"),
+    )
+    routed_q = route_by_keys(q.where(F.col("allowed").isNotNull()), F.col("allowed"), ranges)
+    if allow_unconstrained:
+        routed_q = routed_q.unionByName(route_everywhere(q.where(F.col("allowed").isNull()), ranges))
+    return score_blocks(routed_e, routed_q, k)
+
+
 def retrieve(
     requests: DataFrame,
     index: DataFrame,
     k: int = 5,
     on_missing: str = "allow",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The k best entries each request's filter allows.
 
     requests: request_id, question, departments, paths (as from
-    ``with_search_params``).  With ``on_missing='deny'`` a request that leaves
+    ``with_search_params``), and optionally qvec and qnorm when the questions
+    are already embedded.  With ``on_missing='deny'`` a request that leaves
     departments unconstrained sees nothing instead of everything.
     """
     if on_missing not in ("allow", "deny"):
         raise ValueError("on_missing must be 'allow' or 'deny'")
     q = embed_queries(requests.select("request_id", "question", "departments", "paths"))
+    if "qvec" in requests.columns:
+        q = requests.select("request_id", "question", "departments", "paths", "qvec", "qnorm")
     return similarity_join(q, index, k, allow_unconstrained=(on_missing == "allow"), block_rows=block_rows)
 
 
@@ -179,8 +215,23 @@ def project_hits(hits: DataFrame, index: DataFrame) -> DataFrame:
     return joined.select("request_id", "rank", "chunk_id", "chunked_text", "path")
 
 
+def score_vector_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:
+    """Top-k neighbours per query vector from entries and queries sharing a block number ``gb``.
+
+    routed_entries: gb, vec_id, label, cell, embedding.  routed_queries: gb, query_id, qvec, qlabel, cells.
+    """
+
+    def score(left, right):
+        return top_vectors_in_block(left, right, k)
+
+    e, q = _by_block(routed_entries, routed_queries)
+    candidates = e.groupBy("gb").cogroup(q.groupBy("gb")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
+    ranked = rank_candidates(candidates, k, "query_id", [F.desc("score"), F.asc("neighbour_id")])
+    return ranked.select(F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "score")
+
+
 def nearest_vectors(
-    vectors: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS, queries: DataFrame | None = None
+    vectors: DataFrame, k: int = 5, block_rows: int | None = None, queries: DataFrame | None = None
 ) -> DataFrame:
     """Exact label-filtered neighbours of every vector (or of ``queries``) among the others with its label.
 
@@ -190,21 +241,17 @@ def nearest_vectors(
     v = vectors.where(F.col("label").isNotNull()).select(
         "vec_id", "embedding", F.col("label").cast("string").alias("label")
     )
-    blocks = label_blocks(v, "label", block_rows)
-    routed_e = _route_entries(v, blocks, "label", ["vec_id"]).select("gb", "vec_id", "embedding")
+    rows = choose_block_rows(v, block_rows)
+    ranges = key_ranges(v, F.col("label"), rows)
+    routed_e = route_entries(v, F.col("label"), ranges, ["vec_id"], rows).select(
+        "gb", "vec_id", "label", F.lit(None).cast("int").alias("cell"), "embedding"
+    )
     qsrc = v if queries is None else v.join(queries.select("vec_id"), "vec_id", "left_semi")
-    q = qsrc.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("qvec"), F.array("label").alias("allowed"))
-    routed_q = _route_queries(q, blocks, "allowed", False).select("gb", "query_id", "qvec")
+    q = qsrc.select(
+        F.col("vec_id").alias("query_id"),
+        F.col("embedding").alias("qvec"),
+        F.col("label").alias("qlabel"),
+        F.lit(None).cast("array<int>").alias("cells"),
+    )
+    routed_q = route_by_keys(q, F.array("qlabel"), ranges)
     return score_vector_blocks(routed_e, routed_q, k)
-
-
-def score_vector_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:
-    """Top-k neighbours per query vector from entries and queries sharing a block number ``gb``."""
-
-    def score(left, right):
-        return top_vectors_in_block(left, right, k)
-
-    e, q = _by_block(routed_entries, routed_queries)
-    candidates = e.groupBy("gb").cogroup(q.groupBy("gb")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
-    ranked = rank_candidates(candidates, k, "query_id", [F.desc("score"), F.asc("neighbour_id")])
-    return ranked.select(F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "score")

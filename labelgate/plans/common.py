@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelgate.operators.index import build_index
 from labelgate.operators.requests import parse_requests, with_search_params
-from labelgate.session import fresh_dir
+from labelgate.operators.retrieval import embed_queries
+from labelgate.session import fresh_dir, materialize, spread
 from labelgate.sources.tables import read_table
 
 
@@ -16,8 +17,13 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid requests with question and normalised filters."""
-    return with_search_params(requests(spark, data_dir))
+    """Valid requests with question, normalised filters and question vector, stored once per job.
+
+    Retrieval jobs use the parsed requests in several branches; storing them
+    parses every JSON body and embeds every question exactly once.
+    """
+    parsed = with_search_params(requests(spark, data_dir))
+    return materialize(embed_queries(spread(parsed)), "searches")
 
 
 def index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -94,3 +94,15 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a new table folder below the shared root and read it back.
+
+    Used where several branches of a job reuse one expensive intermediate:
+    the lineage is cut, every branch reads the stored rows, and a lost
+    executor does not force the intermediate to be recomputed.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
