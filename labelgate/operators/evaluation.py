@@ -170,3 +170,27 @@ def retrieval_trace(requests: DataFrame, searches: DataFrame, hits: DataFrame, r
         "reply_error",
         "request_error",
     )
+
+
+def label_reach_by_document(index: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per source document: its entries, how many of them any request retrieved, and by how many requests.
+
+    Documents whose content no request reaches show up with n_reached 0.
+    """
+    per_doc = index.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.array_sort(F.collect_set("departments")).alias("labels"),
+    )
+    reached = hits.groupBy("path").agg(
+        F.countDistinct("chunk_id").alias("n_reached"),
+        F.countDistinct("request_id").alias("n_requests"),
+    )
+    j = per_doc.join(reached, "path", "left")
+    return j.select(
+        "path",
+        "labels",
+        "n_entries",
+        F.coalesce(F.col("n_reached"), F.lit(0)).alias("n_reached"),
+        F.coalesce(F.col("n_requests"), F.lit(0)).alias("n_requests"),
+        (F.coalesce(F.col("n_reached"), F.lit(0)) / F.col("n_entries")).alias("reach"),
+    )

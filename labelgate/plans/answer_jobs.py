@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from labelgate.operators import evaluation, generation, prompts, retrieval
 from labelgate.operators.requests import extract_question, valid_requests
 from labelgate.plans import common
-from labelgate.session import fresh_dir
+from labelgate.session import fresh_dir, materialize
 from labelgate.sources.tables import read_table
 
 K = 5
 
 
 def _served(spark: SparkSession, data_dir: str):
+    """Parsed requests, searches, the index and the stored hits of every valid request.
+
+    Hits feed several branches (contexts, ranked lists, metrics), so they are
+    written once and read back rather than retrieved again per branch.
+    """
     reqs = common.requests(spark, data_dir)
     searches = common.searches(spark, data_dir)
     idx = common.index(spark, data_dir)
-    hits = retrieval.retrieve(searches, idx, K)
+    hits = materialize(retrieval.retrieve(searches, idx, K), "hits")
     return reqs, searches, idx, hits
 
 
@@ -167,6 +172,12 @@ def hit_share_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.hit_share_by_label(idx, hits)
 
 
+def label_reach_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source document: entries, entries any request retrieved, requests reaching it."""
+    _, _, idx, hits = _served(spark, data_dir)
+    return evaluation.label_reach_by_document(idx, hits)
+
+
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distribution of top-ranked scores per single requested label."""
     _, searches, _, hits = _served(spark, data_dir)
