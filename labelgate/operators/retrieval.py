@@ -230,15 +230,22 @@ def score_vector_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k:
     return ranked.select(F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "score")
 
 
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """Vectors that can be compared: a non-null label and an embedding without nulls."""
+    emb = F.col("embedding")
+    return vectors.where(F.col("label").isNotNull() & emb.isNotNull() & ~F.exists(emb, lambda x: x.isNull()))
+
+
 def nearest_vectors(
     vectors: DataFrame, k: int = 5, block_rows: int | None = None, queries: DataFrame | None = None
 ) -> DataFrame:
     """Exact label-filtered neighbours of every vector (or of ``queries``) among the others with its label.
 
-    vectors: vec_id, embedding, label (null labels get no neighbours).
-    Returns vec_id, rank, neighbour_id, score (dot product, rounded).
+    vectors: vec_id, embedding, label.  A vector with a null label, or without a
+    complete embedding (null, or holding nulls), has no neighbours and is
+    nobody's neighbour.  Returns vec_id, rank, neighbour_id, score (dot product, rounded).
     """
-    v = vectors.where(F.col("label").isNotNull()).select(
+    v = usable_vectors(vectors).select(
         "vec_id", "embedding", F.col("label").cast("string").alias("label")
     )
     rows = choose_block_rows(v, block_rows)

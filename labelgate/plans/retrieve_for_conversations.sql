@@ -16,6 +16,7 @@ entries AS (
     SELECT md5(path || '#' || CAST(start // 460 AS VARCHAR)) AS chunk_id, path, departments,
            array_to_string(list_slice(w, start + 1, start + 600), '') AS chunked_text
     FROM windows
+    WHERE md5(path || '#' || CAST(start // 460 AS VARCHAR)) IS NOT NULL
 ),
 entry_tokens AS (
     SELECT chunk_id, unnest(regexp_extract_all(lower(chunked_text), '[\p{L}\p{N}]+')) AS tok FROM entries
