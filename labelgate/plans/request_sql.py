@@ -45,6 +45,8 @@ checked AS (
 ),
 requests AS (
     SELECT request_id, received_at, error, has_ci,
+           CASE WHEN error IS NULL AND has_ci THEN json_type(f, '$.departments') END AS dept_type,
+           CASE WHEN error IS NULL AND has_ci THEN json_exists(f, '$.path') ELSE false END AS has_path_key,
            CASE WHEN error IS NULL THEN json_extract_string(json_extract(m, '$[#-1]'), '$.content') END AS question,
            CASE WHEN error IS NULL THEN json_extract_string(json_extract(m, '$[#-1]'), '$.role') END AS last_role,
            CASE WHEN error IS NULL THEN json_array_length(m) END AS n_messages,
@@ -63,7 +65,7 @@ requests AS (
     FROM checked
 ),
 searches AS (
-    SELECT request_id, received_at, question, has_ci, dept_values,
+    SELECT request_id, received_at, question, has_ci, dept_values, dept_type, has_path_key,
            CASE WHEN dept_values IS NULL OR list_contains(dept_values, '*') THEN NULL
                 ELSE list_sort(list_distinct(dept_values)) END AS departments,
            CASE WHEN path_values IS NULL OR list_contains(path_values, '*') THEN NULL
@@ -173,3 +175,52 @@ WHERE json_type(CAST(o.body AS JSON), '$.custom_inputs.filters.departments') = '
   AND s.dept_values[1] <> '*' AND s.paths IS NULL
   AND NOT json_exists(CAST(o.body AS JSON), '$.custom_inputs.filters.path')
 """
+
+ACL_ANY_OF_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + INDEX_ENTRIES_CTE + """
+SELECT s.request_id, s.departments AS labels,
+       (SELECT count(*) FROM entries e WHERE list_contains(s.departments, e.departments)) AS n_visible
+FROM searches s
+WHERE s.dept_type = 'ARRAY' AND s.departments IS NOT NULL AND NOT s.has_path_key
+"""
+
+ACL_UNRESTRICTED_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + INDEX_ENTRIES_CTE + """
+SELECT s.request_id,
+       CASE WHEN NOT s.has_ci THEN 'absent' WHEN s.dept_type IS NULL THEN 'no_key' ELSE 'wildcard' END AS reason,
+       (SELECT count(*) FROM entries) AS n_visible
+FROM searches s
+WHERE s.departments IS NULL AND NOT s.has_path_key
+"""
+
+METADATA_FILTER_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + INDEX_ENTRIES_CTE + """
+SELECT s.request_id,
+       (SELECT count(*) FROM entries e
+         WHERE (s.departments IS NULL OR list_contains(s.departments, e.departments))
+           AND (s.paths IS NULL OR list_contains(s.paths, e.path))) AS n_visible
+FROM searches s
+WHERE s.has_path_key
+"""
+
+UNKNOWN_FILTER_LABELS_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + INDEX_ENTRIES_CTE + """,
+asked AS (
+    SELECT DISTINCT request_id, unnest(dept_values) AS label FROM searches WHERE dept_values IS NOT NULL
+),
+stored AS (SELECT DISTINCT departments AS label FROM entries WHERE departments IS NOT NULL),
+unknown AS (
+    SELECT label, count(DISTINCT request_id) AS n_requests FROM asked
+    WHERE label <> '*' AND label NOT IN (SELECT label FROM stored) GROUP BY label
+),
+sugg AS (
+    SELECT u.label, CASE WHEN count(*) = 1 THEN min(s.label) END AS suggestion
+    FROM unknown u JOIN stored s ON lower(trim(s.label)) = lower(trim(u.label)) GROUP BY u.label
+)
+SELECT u.label, u.n_requests, g.suggestion FROM unknown u LEFT JOIN sugg g USING (label)
+"""
+
+EMBED_QUESTIONS_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + INDEX_ENTRIES_CTE + "," + SCORED_PAIRS_CTE + """
+SELECT request_id, bucket, CAST(c AS INTEGER) AS count FROM q_buckets
+"""
+
+REPEATED_QUESTIONS_SQL = "WITH " + PARSED_REQUESTS_CTE + """
+SELECT question, departments, paths, count(*) AS n_requests, min(received_at) AS first_at, max(received_at) AS last_at
+FROM searches GROUP BY question, departments, paths HAVING count(*) >= 2
+"""
