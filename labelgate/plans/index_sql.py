@@ -238,3 +238,43 @@ SELECT md5(path || '#' || CAST(chunk_seq AS VARCHAR)) AS chunk_id, path, chunked
        md5(chunked_text) AS content_hash, doc_id
 FROM c
 """
+
+# The chunk table as loaded: every row unchanged, repeats included.
+LOAD_CHUNK_TABLE_SQL = """
+SELECT path, chunked_text, chunk_id, departments FROM chunk_rows
+"""
+
+REFRESH_DOCUMENT_CHUNKS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (doc_id, modified_at) * FROM doc_files ORDER BY doc_id, modified_at),
+ends AS (
+    SELECT doc_id, count(*) AS n,
+           arg_min(struct_pack(path, departments, body), modified_at) AS first_d,
+           arg_max(struct_pack(path, departments, body), modified_at) AS last_d
+    FROM d GROUP BY doc_id HAVING count(*) >= 2
+),
+sides AS (
+    SELECT doc_id, 'old' AS side, first_d.path AS path, first_d.departments AS departments, first_d.body AS body FROM ends
+    UNION ALL
+    SELECT doc_id, 'new', last_d.path, last_d.departments, last_d.body FROM ends
+),
+w AS (
+    SELECT doc_id, side, path, departments, regexp_extract_all(body, '[^ \t\n\x0B\f\r]+[ \t\n\x0B\f\r]*') AS w
+    FROM sides WHERE body IS NOT NULL
+),
+s AS (SELECT *, unnest(range(0, greatest(len(w) - 141, 0) + 1, 460)) AS start FROM w WHERE len(w) > 0),
+c AS (
+    SELECT doc_id, side, md5(path || '#' || CAST(start // 460 AS VARCHAR)) AS chunk_id, CAST(start // 460 AS INTEGER) AS chunk_seq,
+           array_to_string(list_slice(w, start + 1, start + 600), '') AS chunked_text, departments
+    FROM s
+),
+o AS (SELECT * FROM c WHERE side = 'old'),
+n AS (SELECT * FROM c WHERE side = 'new')
+SELECT coalesce(n.doc_id, o.doc_id) AS doc_id, coalesce(n.chunk_id, o.chunk_id) AS chunk_id,
+       coalesce(n.chunk_seq, o.chunk_seq) AS chunk_seq,
+       CASE WHEN o.chunk_id IS NULL THEN 'insert' WHEN n.chunk_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       CASE WHEN n.chunk_id IS NULL THEN o.chunked_text ELSE n.chunked_text END AS chunked_text,
+       CASE WHEN n.chunk_id IS NULL THEN o.departments ELSE n.departments END AS departments
+FROM o FULL OUTER JOIN n ON o.chunk_id = n.chunk_id
+WHERE o.chunk_id IS NULL OR n.chunk_id IS NULL
+   OR o.chunked_text IS DISTINCT FROM n.chunked_text OR o.departments IS DISTINCT FROM n.departments
+"""

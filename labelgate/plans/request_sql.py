@@ -224,3 +224,9 @@ REPEATED_QUESTIONS_SQL = "WITH " + PARSED_REQUESTS_CTE + """
 SELECT question, departments, paths, count(*) AS n_requests, min(received_at) AS first_at, max(received_at) AS last_at
 FROM searches GROUP BY question, departments, paths HAVING count(*) >= 2
 """
+
+REQUEST_RATE_BY_HOUR_SQL = "WITH " + PARSED_REQUESTS_CTE + """
+SELECT date_trunc('hour', received_at) AS window_start, count(*) AS n_requests,
+       count(*) FILTER (WHERE error IS NOT NULL) AS n_invalid
+FROM requests GROUP BY ALL
+"""
