@@ -84,6 +84,21 @@ def stack(vectors: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
+def query_matrix(queries: pd.DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Dense query vectors and norms: from token buckets (``qtokens``) or from ready vectors (``qvec``, ``qnorm``)."""
+    if "qtokens" in queries:
+        n = len(queries)
+        lengths = np.fromiter((0 if t is None else len(t) for t in queries["qtokens"]), dtype=np.int64, count=n)
+        if lengths.sum():
+            flat = np.concatenate([np.asarray(t, dtype=np.int64) for t in queries["qtokens"] if t is not None and len(t)])
+            rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+            q = np.bincount(rows * dim + flat, minlength=n * dim).reshape(n, dim).astype(np.float64)
+        else:
+            q = np.zeros((n, dim))
+        return q, np.sqrt((q * q).sum(axis=1))
+    return stack(queries["qvec"]), queries["qnorm"].to_numpy(dtype=np.float64)
+
+
 def _label_codes(labels: pd.Series) -> tuple[np.ndarray, dict]:
     """Integer code per entry label (null gets -1) and the code of every distinct label."""
     codes, uniques = pd.factorize(labels, use_na_sentinel=True)
@@ -125,8 +140,8 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     """Best k chunks of one block for every query routed to it (cosine).
 
     entries: chunk_id, path, label, cell, embedding, norm.  queries: request_id,
-    qvec, qnorm, allowed (labels, or null for all), paths (null for all), cells
-    (null for all).  A block may hold several labels; each query only scores
+    qtokens (token buckets) or qvec and qnorm, allowed (labels, or null for
+    all), paths (null for all), cells (null for all).  A block may hold several labels; each query only scores
     the entries it is allowed to see.
     """
     empty = pd.DataFrame(
@@ -155,7 +170,8 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     batch = 2048
     for start in range(0, len(queries), batch):
         qb = queries.iloc[start : start + batch]
-        s = cosine_scores(stack(qb["qvec"]), qb["qnorm"].to_numpy(dtype=np.float64), e, en)
+        qm, qn = query_matrix(qb, e.shape[1])
+        s = cosine_scores(qm, qn, e, en)
         for row in range(len(qb)):
             i = start + row
             mask = allowed_mask(n, codes, code_of, allowed[i], paths, allowed_paths[i], cells, allowed_cells[i])

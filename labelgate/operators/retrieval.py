@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelgate.functions.scoring import top_chunks_in_block, top_vectors_in_block
-from labelgate.functions.text import lexical_vector
+from labelgate.functions.text import bucket_histogram, token_buckets
 
 MAX_BLOCK_ROWS = 4096
 MIN_BLOCK_ROWS = 256
@@ -108,7 +108,17 @@ def route_everywhere(queries: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def embed_queries(queries: DataFrame, text: str = "question") -> DataFrame:
-    v = lexical_vector(F.col(text))
+    """Queries with ``qtokens``: the bucket of every token of the question.
+
+    This sparse form is what travels to the blocks (a question has a few
+    tokens, its dense vector 256 numbers); the scoring task densifies it.
+    """
+    return queries.withColumn("qtokens", token_buckets(F.col(text)))
+
+
+def dense_queries(queries: DataFrame) -> DataFrame:
+    """Queries with the dense vector ``qvec`` and its norm ``qnorm`` computed from ``qtokens``."""
+    v = bucket_histogram(F.col("qtokens"))
     return queries.withColumn("_v", v).withColumn("qvec", F.col("_v.embedding")).withColumn(
         "qnorm", F.col("_v.norm")
     ).drop("_v")
@@ -141,7 +151,7 @@ def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -
     """Top-k hits per request from entries and requests that share a block number ``gb``.
 
     routed_entries: gb, chunk_id, path, label, cell, embedding, norm.
-    routed_queries: gb, request_id, qvec, qnorm, allowed, paths, cells.
+    routed_queries: gb, request_id, qtokens, allowed, paths, cells.
     """
 
     def score(left, right):
@@ -162,7 +172,7 @@ def similarity_join(
 ) -> DataFrame:
     """Top-k entries per query under label and path filters.
 
-    queries: request_id, qvec, qnorm, departments (array or null), paths (array or null).
+    queries: request_id, qtokens, departments (array or null), paths (array or null).
     entries: chunk_id, path, departments, embedding, norm.
     Returns request_id, rank, chunk_id, path, score.
     """
@@ -174,8 +184,7 @@ def similarity_join(
     )
     q = queries.select(
         "request_id",
-        "qvec",
-        "qnorm",
+        "qtokens",
         F.col("departments").alias("allowed"),
         "paths",
         F.lit(None).cast("array<int>").alias("cells"),
@@ -196,15 +205,16 @@ def retrieve(
     """The k best entries each request's filter allows.
 
     requests: request_id, question, departments, paths (as from
-    ``with_search_params``), and optionally qvec and qnorm when the questions
-    are already embedded.  With ``on_missing='deny'`` a request that leaves
+    ``with_search_params``), and optionally ``qtokens`` when the questions are
+    already tokenised.  With ``on_missing='deny'`` a request that leaves
     departments unconstrained sees nothing instead of everything.
     """
     if on_missing not in ("allow", "deny"):
         raise ValueError("on_missing must be 'allow' or 'deny'")
-    q = embed_queries(requests.select("request_id", "question", "departments", "paths"))
-    if "qvec" in requests.columns:
-        q = requests.select("request_id", "question", "departments", "paths", "qvec", "qnorm")
+    if "qtokens" in requests.columns:
+        q = requests.select("request_id", "question", "departments", "paths", "qtokens")
+    else:
+        q = embed_queries(requests.select("request_id", "question", "departments", "paths"))
     return similarity_join(q, index, k, allow_unconstrained=(on_missing == "allow"), block_rows=block_rows)
 
 
