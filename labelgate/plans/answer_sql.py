@@ -1,5 +1,6 @@
 """DuckDB SQL stating what the answering, evaluation and reply jobs return, used by the tests."""
 
+from labelgate.plans.index_sql import SYNCED_CTE
 from labelgate.plans.request_sql import INDEX_ENTRIES_CTE, PARSED_REQUESTS_CTE, SCORED_PAIRS_CTE
 
 SERVED = "WITH " + PARSED_REQUESTS_CTE + "," + INDEX_ENTRIES_CTE + "," + SCORED_PAIRS_CTE
@@ -122,24 +123,31 @@ UNION ALL
 SELECT single, count(*), avg(precision_at_5), avg(recall_at_5), avg(ndcg), avg(mrr) FROM per WHERE single IS NOT NULL GROUP BY single
 """
 
-PARSE_RESPONSES_SQL = """
-WITH r AS (SELECT DISTINCT * FROM model_replies),
-last AS (
+# One answer or error per request from the endpoint's replies.
+PARSED_REPLIES_CTE = """
+reply_rows AS (SELECT DISTINCT * FROM model_replies),
+reply_last AS (
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC) AS rn,
            count(DISTINCT attempt) OVER (PARTITION BY request_id) AS attempts
-    FROM r
+    FROM reply_rows
 ),
-x AS (
+reply_content AS (
     SELECT request_id, status, attempts,
            CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.content') = 'VARCHAR'
                 THEN json_extract_string(body, '$.content') END AS content
-    FROM last WHERE rn = 1
+    FROM reply_last WHERE rn = 1
+),
+replies AS (
+    SELECT request_id,
+           CASE WHEN status = 200 THEN content END AS answer,
+           CASE WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR) WHEN content IS NULL THEN 'bad_body' END AS error,
+           CAST(attempts AS INTEGER) AS attempts
+    FROM reply_content
 )
-SELECT request_id,
-       CASE WHEN status = 200 THEN content END AS answer,
-       CASE WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR) WHEN content IS NULL THEN 'bad_body' END AS error,
-       CAST(attempts AS INTEGER) AS attempts
-FROM x
+"""
+
+PARSE_RESPONSES_SQL = "WITH " + PARSED_REPLIES_CTE + """
+SELECT request_id, answer, error, attempts FROM replies
 """
 
 REPLY_RETRY_OUTCOMES_SQL = """
@@ -165,3 +173,27 @@ scored AS (
 SELECT CAST(row_number() OVER (ORDER BY score DESC, chunk_id, path) AS INTEGER) AS rank, chunk_id, path, chunked_text, score
 FROM scored ORDER BY rank LIMIT 5
 """
+
+RETRIEVAL_TRACE_SQL = SERVED + "," + PARSED_REPLIES_CTE + """,
+lists AS (
+    SELECT request_id, list(chunk_id ORDER BY rank) AS hit_ids, list(score ORDER BY rank) AS scores FROM hits GROUP BY request_id
+)
+SELECT r.request_id, r.received_at, s.question, s.departments, s.paths,
+       coalesce(l.hit_ids, CAST([] AS VARCHAR[])) AS hit_ids, coalesce(l.scores, CAST([] AS DOUBLE[])) AS scores,
+       p.answer, p.error AS reply_error, r.error AS request_error
+FROM requests r
+LEFT JOIN searches s USING (request_id)
+LEFT JOIN lists l USING (request_id)
+LEFT JOIN replies p USING (request_id)
+"""
+
+AUDIT_ACL_SQL = SERVED + "," + SYNCED_CTE + """
+SELECT h.request_id, CAST(count(*) AS INTEGER) AS n_hits,
+       CAST(count(*) FILTER (WHERE n.chunk_id IS NOT NULL AND s.departments IS NOT NULL
+                             AND NOT coalesce(list_contains(s.departments, n.departments), false)) AS INTEGER) AS n_forbidden,
+       CAST(count(*) FILTER (WHERE n.chunk_id IS NULL) AS INTEGER) AS n_deleted
+FROM hits h
+JOIN searches s USING (request_id)
+LEFT JOIN synced n ON n.chunk_id = h.chunk_id AND n.path IS NOT DISTINCT FROM h.path
+GROUP BY h.request_id
+"""
