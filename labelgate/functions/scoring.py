@@ -154,6 +154,8 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     )
     if len(entries) == 0 or len(queries) == 0:
         return empty
+    # A request allowed several labels packed into this block is routed here once per label.
+    queries = queries.drop_duplicates(subset=["request_id"]).reset_index(drop=True)
     entries = entries.sort_values(["chunk_id", "path"], kind="stable").reset_index(drop=True)
     n = len(entries)
     e = stack(entries["embedding"])
@@ -211,6 +213,8 @@ def top_vectors_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -
     )
     if len(entries) == 0 or len(queries) == 0:
         return empty
+    # A query probing several cells packed into this block is routed here once per cell.
+    queries = queries.drop_duplicates(subset=["query_id"]).reset_index(drop=True)
     entries = entries.sort_values("vec_id", kind="stable").reset_index(drop=True)
     n = len(entries)
     e = stack(entries["embedding"])

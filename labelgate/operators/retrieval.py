@@ -127,13 +127,13 @@ def dense_queries(queries: DataFrame) -> DataFrame:
 def rank_candidates(candidates: DataFrame, k: int, by: str, order: list[Column]) -> DataFrame:
     """Top k candidates per ``by`` key, ranked 1..k.
 
-    A request may reach one block through two of its labels, so a candidate can
-    arrive twice; equal candidates share a dense rank and one copy is kept.
-    The duplicate removal reuses the window's partitioning by ``by``.
+    Each block reports a request at most once (the scoring task drops repeated
+    routings of one request to one block), so candidates are distinct and a
+    row number limited to k ranks them; Spark keeps a partial top k per task
+    before the shuffle.
     """
     w = Window.partitionBy(by).orderBy(*order)
-    ranked = candidates.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
-    return ranked.dropDuplicates([by, "rank"])
+    return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def _by_block(entries: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
