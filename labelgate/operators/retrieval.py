@@ -136,18 +136,33 @@ def rank_candidates(candidates: DataFrame, k: int, by: str, order: list[Column])
     return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def _by_block(entries: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Hash-partition both sides by block into the session's shuffle partition count.
+MAX_QUERIES_PER_GROUP = 8192
 
-    Scoring is CPU-bound, so the partition count is fixed explicitly rather
-    than left to adaptive coalescing, which would pack many blocks into a few
-    tasks.  The co-group then needs no further shuffle.
+
+def _by_block(
+    entries: DataFrame, queries: DataFrame, query_id: str, max_queries: int = MAX_QUERIES_PER_GROUP
+) -> tuple[DataFrame, DataFrame]:
+    """Co-partition entries and queries by scoring group (block, part).
+
+    A block that many queries reach (a hot label, a popular question) is cut
+    into parts of at most ``max_queries`` queries, and its entries are copied
+    to each part, so no single task scores all of them.  Blocks that no query
+    reaches are dropped before the shuffle.  Scoring is CPU-bound, so the
+    partition count is fixed explicitly rather than left to adaptive
+    coalescing, which would pack many groups into a few tasks.
     """
     n = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return entries.repartition(n, "gb"), queries.repartition(n, "gb")
+    parts = queries.groupBy("gb").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_queries)).cast("int").alias("_parts")
+    )
+    q = queries.join(parts, "gb").withColumn("part", F.pmod(F.xxhash64(query_id), F.col("_parts")).cast("int"))
+    e = entries.join(parts, "gb").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return e.drop("_parts").repartition(n, "gb", "part"), q.drop("_parts").repartition(n, "gb", "part")
 
 
-def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:
+def score_blocks(
+    routed_entries: DataFrame, routed_queries: DataFrame, k: int, max_queries: int = MAX_QUERIES_PER_GROUP
+) -> DataFrame:
     """Top-k hits per request from entries and requests that share a block number ``gb``.
 
     routed_entries: gb, chunk_id, path, label, cell, embedding, norm.
@@ -157,8 +172,8 @@ def score_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -
     def score(left, right):
         return top_chunks_in_block(left, right, k)
 
-    e, q = _by_block(routed_entries, routed_queries)
-    candidates = e.groupBy("gb").cogroup(q.groupBy("gb")).applyInPandas(score, _CANDIDATE_SCHEMA)
+    e, q = _by_block(routed_entries, routed_queries, "request_id", max_queries)
+    candidates = e.groupBy("gb", "part").cogroup(q.groupBy("gb", "part")).applyInPandas(score, _CANDIDATE_SCHEMA)
     ranked = rank_candidates(candidates, k, "request_id", [F.desc("score"), F.asc("chunk_id"), F.asc("path")])
     return ranked.select(*HIT_COLUMNS)
 
@@ -169,6 +184,7 @@ def similarity_join(
     k: int = 5,
     allow_unconstrained: bool = True,
     block_rows: int | None = None,
+    max_queries: int = MAX_QUERIES_PER_GROUP,
 ) -> DataFrame:
     """Top-k entries per query under label and path filters.
 
@@ -192,7 +208,7 @@ def similarity_join(
     routed_q = route_by_keys(q.where(F.col("allowed").isNotNull()), F.col("allowed"), ranges)
     if allow_unconstrained:
         routed_q = routed_q.unionByName(route_everywhere(q.where(F.col("allowed").isNull()), ranges))
-    return score_blocks(routed_e, routed_q, k)
+    return score_blocks(routed_e, routed_q, k, max_queries)
 
 
 def retrieve(
@@ -201,6 +217,7 @@ def retrieve(
     k: int = 5,
     on_missing: str = "allow",
     block_rows: int | None = None,
+    max_queries: int = MAX_QUERIES_PER_GROUP,
 ) -> DataFrame:
     """The k best entries each request's filter allows.
 
@@ -215,7 +232,9 @@ def retrieve(
         q = requests.select("request_id", "question", "departments", "paths", "qtokens")
     else:
         q = embed_queries(requests.select("request_id", "question", "departments", "paths"))
-    return similarity_join(q, index, k, allow_unconstrained=(on_missing == "allow"), block_rows=block_rows)
+    return similarity_join(
+        q, index, k, allow_unconstrained=(on_missing == "allow"), block_rows=block_rows, max_queries=max_queries
+    )
 
 
 def project_hits(hits: DataFrame, index: DataFrame) -> DataFrame:
@@ -234,8 +253,8 @@ def score_vector_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k:
     def score(left, right):
         return top_vectors_in_block(left, right, k)
 
-    e, q = _by_block(routed_entries, routed_queries)
-    candidates = e.groupBy("gb").cogroup(q.groupBy("gb")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
+    e, q = _by_block(routed_entries, routed_queries, "query_id")
+    candidates = e.groupBy("gb", "part").cogroup(q.groupBy("gb", "part")).applyInPandas(score, _NEIGHBOUR_SCHEMA)
     ranked = rank_candidates(candidates, k, "query_id", [F.desc("score"), F.asc("neighbour_id")])
     return ranked.select(F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "score")
 

@@ -94,10 +94,10 @@ def rows(df):
     return sorted((r.request_id, r.rank, r.chunk_id, r.path, r.score) for r in df.collect())
 
 
-@pytest.mark.parametrize("block_rows", [None, 1, 3, 4096])
-def test_retrieve_matches_brute_force(spark, corpus, searches, block_rows):
+@pytest.mark.parametrize("block_rows,max_queries", [(None, 8192), (1, 8192), (3, 2), (4096, 1)])
+def test_retrieve_matches_brute_force(spark, corpus, searches, block_rows, max_queries):
     entries = embed_entries(index_entries(corpus))
-    got = rows(retrieval.retrieve(searches, entries, 5, block_rows=block_rows))
+    got = rows(retrieval.retrieve(searches, entries, 5, block_rows=block_rows, max_queries=max_queries))
     assert got == brute_force(CHUNKS, SEARCHES)
 
 
