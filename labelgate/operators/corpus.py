@@ -80,6 +80,17 @@ def assign_chunk_ids(chunks: DataFrame, mode: str = "position") -> DataFrame:
     return chunks.withColumn("chunk_id", key).withColumn("content_hash", h)
 
 
+def attach_acl(chunks: DataFrame, doc_labels: DataFrame) -> DataFrame:
+    """Give every chunk its document's label: chunks joined to (path, departments) by path.
+
+    Chunks whose document has no label row keep a null label, which only
+    unconstrained requests can see.
+    """
+    labels = doc_labels.select("path", F.col("departments").alias("_label")).dropDuplicates(["path"])
+    joined = chunks.drop("departments").join(labels, "path", "left")
+    return joined.withColumnRenamed("_label", "departments")
+
+
 def prepare_corpus(deliveries: DataFrame) -> DataFrame:
     """Labelled chunk table from document deliveries: current versions, windows, keys, hashes and labels."""
     chunks = assign_chunk_ids(chunk_documents(upsert_documents(deliveries)))

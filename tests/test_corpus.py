@@ -127,3 +127,10 @@ def test_content_key_collisions(spark):
     assert set(got) == {"k1", "k3"}
     assert got["k1"].labels == ["HR", "Legal"] and got["k1"].cross_label
     assert got["k3"].has_null_label and got["k3"].cross_label and got["k3"].n_paths == 2
+
+
+def test_attach_acl(spark):
+    chunks = spark.createDataFrame([("d/1", 0, "a"), ("d/1", 1, "b"), ("d/2", 0, "c")], "path string, chunk_seq int, chunked_text string")
+    labels = spark.createDataFrame([("d/1", "HR"), ("d/1", "HR")], "path string, departments string")
+    got = sorted((r.path, r.chunk_seq, r.departments) for r in corpus.attach_acl(chunks, labels).collect())
+    assert got == [("d/1", 0, "HR"), ("d/1", 1, "HR"), ("d/2", 0, None)]
