@@ -84,9 +84,10 @@ def attach_acl(chunks: DataFrame, doc_labels: DataFrame) -> DataFrame:
     """Give every chunk its document's label: chunks joined to (path, departments) by path.
 
     Chunks whose document has no label row keep a null label, which only
-    unconstrained requests can see.
+    unconstrained requests can see; a document listed with two labels keeps
+    the greater one, so the result does not depend on row order.
     """
-    labels = doc_labels.select("path", F.col("departments").alias("_label")).dropDuplicates(["path"])
+    labels = doc_labels.groupBy("path").agg(F.max("departments").alias("_label"))
     joined = chunks.drop("departments").join(labels, "path", "left")
     return joined.withColumnRenamed("_label", "departments")
 
