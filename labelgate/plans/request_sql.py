@@ -230,3 +230,35 @@ SELECT date_trunc('hour', received_at) AS window_start, count(*) AS n_requests,
        count(*) FILTER (WHERE error IS NOT NULL) AS n_invalid
 FROM requests GROUP BY ALL
 """
+
+PARSE_REQUESTS_SQL = "WITH " + PARSED_REQUESTS_CTE + """,
+typed AS (
+    SELECT c.request_id, c.received_at, c.error,
+           CASE WHEN c.b IS NOT NULL THEN c.has_ci END AS has_custom_inputs,
+           CASE WHEN c.error IS NULL THEN list_transform(json_extract(c.m, '$[*]'), lambda x: {
+               'role': json_extract_string(x, '$.role'), 'content': json_extract_string(x, '$.content')}) END AS messages,
+           CASE WHEN c.error IS NULL AND c.has_ci THEN map_from_entries(list_transform(json_keys(c.f), lambda k: {
+               'key': k,
+               'value': CASE json_type(json_extract(c.f, '$."' || k || '"'))
+                            WHEN 'VARCHAR' THEN [json_extract_string(c.f, '$."' || k || '"')]
+                            ELSE json_extract_string(json_extract(c.f, '$."' || k || '"'), '$[*]') END})) END AS filters
+    FROM checked c
+)
+SELECT request_id, received_at, messages, filters, has_custom_inputs, error FROM typed
+"""
+
+BUILD_REQUESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, list({'role': role, 'content': text} ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS messages
+    FROM conversations GROUP BY conv_id
+)
+SELECT conv_id AS request_id, messages,
+       CASE conv_id % 5
+           WHEN 0 THEN MAP {'departments': ['src' || CAST((conv_id // 5) % 20 AS VARCHAR)]}
+           WHEN 1 THEN MAP {'departments': ['src' || CAST((conv_id // 5) % 20 AS VARCHAR),
+                                            'src' || CAST(((conv_id // 5) % 20 + 1) % 20 AS VARCHAR)]}
+           WHEN 3 THEN MAP {'departments': ['*']}
+           WHEN 4 THEN MAP {'departments': ['nobody']}
+       END AS filters
+FROM turns
+"""
