@@ -177,7 +177,7 @@ def unconstrained_reason(requests_with_params: DataFrame) -> Column:
 def build_requests(conversations: DataFrame, n_sources: int = 20) -> DataFrame:
     """Wrap each conversation as a chat request with a departments filter.
 
-    messages are (role, text) ordered by turn, then role, then text.  The filter
+    messages are (role, text) ordered by turn, then role, then text (nulls first).  The filter
     cycles by ``conv_id mod 5``: one source, two sources, no custom inputs, the
     wildcard, and a label nobody has.
     """
