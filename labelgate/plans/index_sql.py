@@ -278,3 +278,36 @@ FROM o FULL OUTER JOIN n ON o.chunk_id = n.chunk_id
 WHERE o.chunk_id IS NULL OR n.chunk_id IS NULL
    OR o.chunked_text IS DISTINCT FROM n.chunked_text OR o.departments IS DISTINCT FROM n.departments
 """
+
+# Cells from fixed centroids: the unit vectors of the 64 distinct non-zero texts with the smallest content hashes.
+ASSIGNED_CELLS_CTE = INDEX_ENTRIES_CTE + "," + dense_vectors_cte("entries") + """,
+cands AS (
+    SELECT DISTINCT ON (h) md5(chunked_text) AS h, embedding FROM dense_entries WHERE norm > 0 ORDER BY h
+),
+cents AS (
+    SELECT CAST(row_number() OVER (ORDER BY h) - 1 AS INTEGER) AS cell,
+           list_transform(embedding, lambda x: x / sqrt(list_sum(list_transform(embedding, lambda y: y * y)))) AS u
+    FROM (SELECT * FROM cands ORDER BY h LIMIT 64)
+),
+scored_cells AS (
+    SELECT e.chunk_id, e.path, e.departments, c.cell,
+           CASE WHEN e.norm > 0 THEN round(list_dot_product(CAST(e.embedding AS DOUBLE[]), CAST(c.u AS DOUBLE[]))
+                / (e.norm * sqrt(list_sum(list_transform(c.u, lambda y: y * y)))), 6) ELSE 0 END AS score
+    FROM dense_entries e, cents c
+),
+assigned AS (
+    SELECT chunk_id, path, departments, cell FROM (
+        SELECT *, row_number() OVER (PARTITION BY chunk_id, path ORDER BY score DESC, cell) AS rn FROM scored_cells
+    ) WHERE rn = 1
+)
+"""
+
+ASSIGN_CELLS_SQL = "WITH " + ASSIGNED_CELLS_CTE + """
+SELECT chunk_id, path, departments, cell FROM assigned
+"""
+
+CELL_BALANCE_SQL = "WITH " + ASSIGNED_CELLS_CTE + """
+SELECT departments, cell, count(*) AS n_entries,
+       count(*) / sum(count(*)) OVER (PARTITION BY departments) AS share
+FROM assigned GROUP BY departments, cell
+"""
