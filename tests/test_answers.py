@@ -37,6 +37,7 @@ def test_render_and_context(spark, hits):
 def test_prompts_keep_placeholders(spark, hits):
     reqs = spark.createDataFrame([(1,), (3,)], "request_id long")
     ctx = prompts.format_context(reqs, prompts.render_passages(hits))
+    # Made-up questions for the test.
     questions = spark.createDataFrame([(1, "why {context}?"), (3, "%s")], "request_id long, question string")
     rows = {r.request_id: r.prompt for r in prompts.build_prompts(questions, ctx).collect()}
     assert rows[1][0].role == "system"
@@ -51,6 +52,7 @@ def test_group_hits_by_document(spark, hits):
 
 
 def test_generator_failure_stays_on_its_row(spark, scratch):
+    # Made-up chat prompts for the test.
     prompts_df = spark.createDataFrame(
         [(1, [("system", "Context: a b c"), ("user", "ok")]), (2, [("system", "Context: x"), ("user", "boom")])],
         "request_id long, prompt array<struct<role:string,content:string>>",
@@ -77,6 +79,7 @@ def test_generator_failure_stays_on_its_row(spark, scratch):
 
 
 def test_parse_responses(spark):
+    # Made-up endpoint replies for the test, including malformed bodies.
     rows = [
         (1, 1, 500, "oops", None, 10),
         (1, 2, 200, json.dumps({"content": "fine \\u00e9"}), None, 20),

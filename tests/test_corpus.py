@@ -109,6 +109,7 @@ def test_versioned_chunk_table_records_changes(spark, scratch):
 def test_validate_chunks(spark):
     import hashlib
 
+    # Made-up chunk rows for the test.
     rows = TRICKY + [("p/7", "abc", hashlib.md5(b"abc").hexdigest(), "HR"), (None, "abc", "id1", "HR")]
     df = spark.createDataFrame(rows, CHUNK_SCHEMA)
     problems = {(r.path, r.problem) for r in corpus.validate_chunks(df).collect()}
@@ -122,6 +123,7 @@ def test_validate_chunks(spark):
 
 
 def test_content_key_collisions(spark):
+    # Made-up chunk rows for the test.
     rows = [("a", "t", "k1", "HR"), ("b", "t", "k1", "Legal"), ("c", "u", "k2", "HR"), ("c", "u", "k2", "HR"), ("d", "v", "k3", None), ("e", "v", "k3", "HR")]
     got = {r.chunk_id: r for r in corpus.content_key_collisions(spark.createDataFrame(rows, CHUNK_SCHEMA)).collect()}
     assert set(got) == {"k1", "k3"}
@@ -130,6 +132,7 @@ def test_content_key_collisions(spark):
 
 
 def test_attach_acl(spark):
+    # Made-up chunks and document labels for the test.
     chunks = spark.createDataFrame([("d/1", 0, "a"), ("d/1", 1, "b"), ("d/2", 0, "c")], "path string, chunk_seq int, chunked_text string")
     labels = spark.createDataFrame([("d/1", "HR"), ("d/1", "HR")], "path string, departments string")
     got = sorted((r.path, r.chunk_seq, r.departments) for r in corpus.attach_acl(chunks, labels).collect())

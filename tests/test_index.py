@@ -71,6 +71,7 @@ def test_compaction_keeps_latest_version_per_key(edits):
 def test_sync_equals_rebuild_and_reuses_vectors(spark, base, edits, scratch):
     ix.build_index(base, scratch)
     synced = ix.sync_index(scratch, edits)
+    # The snapshot the made-up change feed should produce.
     final_snapshot = spark.createDataFrame(
         [
             ("p/a", "alpha text one", "a1", "Legal"),

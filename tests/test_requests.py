@@ -102,6 +102,7 @@ def test_search_params_normalise_filters(spark):
 
 
 def test_build_requests_round_trips_through_parsing(spark):
+    # Made-up conversation turns for the test.
     conv = spark.createDataFrame(
         [(5, 1, "user", "hello"), (5, 2, "assistant", "hi"), (6, 1, "user", "x"), (7, 1, "user", "y"), (8, 1, "user", "z"), (9, 1, "user", "w")],
         "conv_id long, turn long, role string, text string",

@@ -93,6 +93,7 @@ def test_reply_landing_keeps_highest_attempt(spark, scratch):
     assert got == [(1, "second", None, 2), (2, None, "bad_body", 2)]
 
 
+# Made-up chunks for the test.
 CHUNKS = [
     ("p/a", "expense approval threshold", "a1", "HR"),
     ("p/b", "travel policy", "b1", "Finance"),
