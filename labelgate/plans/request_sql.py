@@ -262,3 +262,16 @@ SELECT conv_id AS request_id, messages,
        END AS filters
 FROM turns
 """
+
+FILTER_SELECTIVITY_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + INDEX_ENTRIES_CTE + """,
+allowed AS (
+    SELECT s.request_id, s.paths,
+           CASE WHEN s.departments IS NULL THEN (SELECT count(*) FROM entries)
+                ELSE (SELECT count(*) FROM entries e WHERE list_contains(s.departments, e.departments)) END AS n_allowed
+    FROM searches s
+)
+SELECT request_id, n_allowed, (SELECT count(*) FROM entries) AS n_index,
+       n_allowed / (SELECT count(*) FROM entries) AS selectivity,
+       CASE WHEN paths IS NOT NULL OR n_allowed <= 1024 THEN 'exact' ELSE 'cells' END AS served_by
+FROM allowed
+"""
