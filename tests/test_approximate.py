@@ -86,3 +86,27 @@ def test_build_index_with_model_records_its_embedder(spark, data_root):
     row = df.first()
     assert len(row.embedding) == 64
     assert df.count() == common.index(spark, f"{data_root}/sf0.001").count()
+
+
+def test_cell_probing_returns_valid_ranked_hits(spark, data_root):
+    from labelgate.operators import cells, retrieval
+
+    sf = f"{data_root}/sf0.01"
+    idx = common.index(spark, sf)
+    searches = common.searches(spark, sf)
+    exact = retrieval.retrieve(searches, idx, 5).toPandas()
+    centroids = cells.stand_in_centroids(idx, 16)
+    probed = cells.retrieve_ann(searches, idx, centroids, 5, n_probe=4, flat_cutoff=0).toPandas()
+    exact_scores = {(r.request_id, r.chunk_id, r.path): r.score for r in exact.itertuples()}
+    full = retrieval.retrieve(searches, idx, 1000).toPandas()
+    allowed = {(r.request_id, r.chunk_id, r.path): r.score for r in full.itertuples()}
+    for r in probed.itertuples():
+        assert allowed[(r.request_id, r.chunk_id, r.path)] == r.score
+    for rid, group in probed.groupby("request_id"):
+        assert sorted(group["rank"]) == list(range(1, len(group) + 1))
+        ordered = group.sort_values("rank")
+        keys = list(zip(-ordered.score, ordered.chunk_id, ordered.path))
+        assert keys == sorted(keys)
+        assert len(group) == min(5, len(exact[exact.request_id == rid]))
+    hit = sum(1 for r in probed.itertuples() if (r.request_id, r.chunk_id, r.path) in exact_scores)
+    assert hit / max(1, len(exact)) > 0.3
