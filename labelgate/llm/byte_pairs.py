@@ -8,6 +8,8 @@ joins the vocabulary's strings.
 The file describes a BPE model whose text is put into normal form C, lower-cased and
 split into words by a pattern, as word-level vocabularies with a word-end mark do.
 Special tokens are found in the text as they are written.  A null text counts as empty.
+Which characters are letters depends on the Unicode version: those that joined lately may be
+split differently from a library with older tables.
 """
 
 from __future__ import annotations
