@@ -19,6 +19,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pandas as pd
 
+from labelgate.functions.text import DIMENSION
+
 SCALE = 1_000_000.0
 _STEP = Decimal(1)
 
@@ -87,6 +89,8 @@ def stack(vectors: pd.Series) -> np.ndarray:
 def query_matrix(queries: pd.DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Dense query vectors and norms: from token buckets (``qtokens``) or from ready vectors (``qvec``, ``qnorm``)."""
     if "qtokens" in queries:
+        if dim != DIMENSION:
+            raise ValueError(f"entries have {dim} dimensions: search them with the model that embedded them")
         n = len(queries)
         lengths = np.fromiter((0 if t is None else len(t) for t in queries["qtokens"]), dtype=np.int64, count=n)
         if lengths.sum():

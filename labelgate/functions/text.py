@@ -79,9 +79,9 @@ def position_key(path: Column, seq: Column) -> Column:
     return F.md5(F.concat(path, F.lit("#"), seq.cast("string")))
 
 
-def char_length(text: Column) -> Column:
-    """Length in Unicode code points."""
-    return F.char_length(text)
+def label_form(label: Column) -> Column:
+    """A label without white space at its ends, in lower case: the form in which misspelt labels are compared."""
+    return F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
 
 
 # White space that separates words: space, tab, LF, VT, FF, CR.

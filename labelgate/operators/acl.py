@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgate.functions.text import label_form
 from labelgate.operators.requests import unconstrained_reason, with_search_params
 
 
@@ -71,10 +72,10 @@ def metadata_filter(requests: DataFrame, index: DataFrame) -> DataFrame:
     by_path = (
         s.where(F.col("paths").isNotNull())
         .select("request_id", "departments", F.explode("paths").alias("path"))
-        .join(index.select("path", F.col("departments").alias("label")), "path")
+        .join(index.groupBy("path", F.col("departments").alias("label")).agg(F.count("*").alias("n")), "path")
         .where(F.col("departments").isNull() | F.array_contains(F.col("departments"), F.col("label")))
         .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("n_visible"))
+        .agg(F.sum("n").alias("n_visible"))
     )
     by_label = _visible_by_labels(
         s.where(F.col("paths").isNull() & F.col("departments").isNotNull()).select(
@@ -92,10 +93,6 @@ def metadata_filter(requests: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _norm(c):
-    return F.lower(F.trim(c))
-
-
 def unknown_filter_labels(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Requested departments values that no entry carries: label, n_requests, suggestion."""
     s = with_search_params(requests).where(F.col("filters").isNotNull())
@@ -107,8 +104,8 @@ def unknown_filter_labels(requests: DataFrame, index: DataFrame) -> DataFrame:
     unknown = asked.join(stored, F.col("label") == F.col("stored"), "left_anti")
     counted = unknown.groupBy("label").agg(F.countDistinct("request_id").alias("n_requests"))
     candidates = (
-        counted.select("label", _norm(F.col("label")).alias("key"))
-        .join(stored.select("stored", _norm(F.col("stored")).alias("key")), "key")
+        counted.select("label", label_form(F.col("label")).alias("key"))
+        .join(stored.select("stored", label_form(F.col("stored")).alias("key")), "key")
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("n_match"), F.min("stored").alias("stored"))
         .select("label", F.when(F.col("n_match") == 1, F.col("stored")).alias("suggestion"))

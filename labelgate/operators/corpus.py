@@ -13,44 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgate.session import spread
-from labelgate.functions.text import content_hash, position_key, word_windows, words
+from labelgate.functions.text import content_hash, label_form, position_key, word_windows, words
 
 DOC_COLUMNS = ["doc_id", "path", "departments", "title", "body", "lang", "modified_at"]
 CHUNK_SIZE = 600
 CHUNK_OVERLAP = 140
 
 
-def upsert_documents(deliveries: DataFrame) -> DataFrame:
-    """One row per doc_id: its delivery with the greatest modified_at, plus the number of deliveries."""
-    latest = deliveries.groupBy("doc_id").agg(
-        F.max(F.struct("modified_at", *[c for c in DOC_COLUMNS if c not in ("doc_id", "modified_at")])).alias("m"),
-        F.countDistinct("modified_at").cast("int").alias("versions"),
-    )
-    return latest.select(
-        "doc_id",
-        *[F.col("m." + c).alias(c) for c in DOC_COLUMNS if c != "doc_id"],
-        "versions",
-    ).select(*DOC_COLUMNS, "versions")
+def merge_documents(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of deliveries into a documents table; per doc_id the newer modified_at wins.
 
-
-def merge_documents(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deliveries into a current-documents table; the newer modified_at wins.
-
-    ``versions`` of the result counts distinct deliveries seen so far only when
-    the batch holds every earlier delivery of a document; merging the same
-    batch again leaves the table unchanged.
+    The table also holds the times of a document's deliveries (``delivered``), so batches
+    may come in any order and again, and ``versions`` still counts distinct deliveries.
     """
-    combined = current.select(*DOC_COLUMNS, "versions").unionByName(
-        upsert_documents(batch).select(*DOC_COLUMNS, "versions")
-    )
-    merged = combined.groupBy("doc_id").agg(
-        F.max(F.struct("modified_at", *[c for c in DOC_COLUMNS if c not in ("doc_id", "modified_at")], "versions")).alias(
-            "m"
-        )
-    )
-    return merged.select("doc_id", *[F.col("m." + c).alias(c) for c in DOC_COLUMNS if c != "doc_id"], "m.versions").select(
-        *DOC_COLUMNS, "versions"
+    rows = batch.select(*DOC_COLUMNS, F.array("modified_at").alias("delivered"))
+    if current is not None:
+        rows = current.select(*rows.columns).unionByName(rows)
+    others = [c for c in DOC_COLUMNS if c not in ("doc_id", "modified_at")]
+    merged = rows.groupBy("doc_id").agg(
+        F.max(F.struct("modified_at", *others)).alias("m"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("delivered")))).alias("delivered"),
     )
+    table = merged.select("doc_id", "m.*", F.size("delivered").alias("versions"), "delivered")
+    return table.select(*DOC_COLUMNS, "versions", "delivered")
+
+
+def upsert_documents(deliveries: DataFrame) -> DataFrame:
+    """One row per doc_id: its delivery with the greatest modified_at, plus the number of deliveries."""
+    return merge_documents(None, deliveries).drop("delivered")
 
 
 def chunk_documents(docs: DataFrame, text: str = "body", size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
@@ -183,10 +173,6 @@ def content_key_collisions(chunks: DataFrame) -> DataFrame:
     return g.where(F.col("pairs") > 1).select("chunk_id", "n_paths", "labels", "has_null_label", cross.alias("cross_label"))
 
 
-def _norm_label(c):
-    return F.lower(F.trim(c))
-
-
 def unregistered_labels(chunks: DataFrame, documents: DataFrame, registry: DataFrame) -> DataFrame:
     """Labels on chunks or documents that the registry lacks ('unknown') or has retired ('retired')."""
     used = (
@@ -200,9 +186,9 @@ def unregistered_labels(chunks: DataFrame, documents: DataFrame, registry: DataF
     j = used.join(reg, F.col("label") == F.col("r_label"), "left")
     status = F.when(F.col("r_label").isNull(), "unknown").when(F.col("retired"), "retired")
     flagged = j.withColumn("status", status).where(F.col("status").isNotNull()).drop("r_label", "retired")
-    active = registry.where(~F.col("retired")).select(F.col("label").alias("s_label"), _norm_label(F.col("label")).alias("s_norm"))
+    active = registry.where(~F.col("retired")).select(F.col("label").alias("s_label"), label_form(F.col("label")).alias("s_norm"))
     sugg = (
-        flagged.select("source", "label", _norm_label(F.col("label")).alias("norm"))
+        flagged.select("source", "label", label_form(F.col("label")).alias("norm"))
         .join(active, F.col("norm") == F.col("s_norm"))
         .groupBy("source", "label")
         .agg(F.count(F.lit(1)).alias("n_match"), F.min("s_label").alias("s_label"))

@@ -153,25 +153,17 @@ def compact_change_feed(edits: DataFrame, max_version: int | None = None) -> Dat
     if max_version is not None:
         e = e.where(F.col("commit_version") <= max_version)
     kind = F.when(F.col("change_type") == "delete", F.lit("delete")).otherwise(F.lit("upsert"))
-    e = e.select("chunk_id", "path", "chunked_text", "departments", kind.alias("change_type"), "commit_version")
-    latest = e.groupBy("chunk_id", "path").agg(
-        F.max(
-            F.struct(
-                "commit_version",
-                (F.col("change_type") == "upsert").alias("is_upsert"),
-                "chunked_text",
-                "departments",
-                "change_type",
-            )
-        ).alias("m")
+    return latest_change(
+        e.select("chunk_id", "path", "chunked_text", "departments", kind.alias("change_type"), "commit_version")
     )
-    return latest.select(
-        "chunk_id",
-        "path",
-        F.col("m.chunked_text").alias("chunked_text"),
-        F.col("m.departments").alias("departments"),
-        F.col("m.change_type").alias("change_type"),
-        F.col("m.commit_version").alias("commit_version"),
+
+
+def latest_change(changes: DataFrame) -> DataFrame:
+    """The change with the greatest commit_version per key, of changes that are upserts or deletes."""
+    upsert = (F.col("change_type") == "upsert").alias("is_upsert")
+    last = F.max(F.struct("commit_version", upsert, "chunked_text", "departments", "change_type")).alias("m")
+    return changes.groupBy("chunk_id", "path").agg(last).select(
+        "chunk_id", "path", "m.chunked_text", "m.departments", "m.change_type", "m.commit_version"
     )
 
 
@@ -200,23 +192,41 @@ def reuse_vectors(entries: DataFrame, known: DataFrame, embedder=None) -> DataFr
     return have.unionByName(embed_entries(missing, embedder))
 
 
-def sync_index(root: str, edits: DataFrame, embedder=None, max_version: int | None = None) -> DataFrame:
-    """Replay the change feed onto version 0 and publish the result as a new index version.
+def sync_index(root: str, edits: DataFrame, embedder=None) -> DataFrame:
+    """Apply a change feed, or a part of one, and publish the result as a new index version.
 
+    The index keeps the last change of every key it has seen, deletes included, so
+    feeds may arrive in parts and in any order: an older change never undoes a newer one.
     Only texts without a stored vector are embedded; a different embedder or
     dimension is refused; readers see the old version until the new one commits.
     """
+    return publish_changes(root, compact_change_feed(edits), embedder)
+
+
+def publish_changes(root: str, changes: DataFrame, embedder=None) -> DataFrame:
+    """Publish a new index version with these changes (one per key) beside those applied before."""
+    spark = changes.sparkSession
+    embedder = embedder or LexicalEmbedder()
+    check_embedder(spark, root, embedder)
+    current = index_store.current_version(spark, root)
+    if current:
+        changes = latest_change(index_store.read_changes(spark, root, current).unionByName(changes))
+    applied = index_store.write_changes(changes, root, current + 1)
+    base = index_store.read_index(spark, root, 0)
+    known = index_store.read_index(spark, root, current).unionByName(base) if current else base
+    entries = reuse_vectors(apply_changes(base, applied), known, embedder)
+    top = applied.agg(F.max("commit_version")).first()[0]
+    index_store.write_version(entries, root, current + 1, embedder.name, embedder.dim, int(top or 0))
+    return index_store.read_index(spark, root, current + 1)
+
+
+def index_as_of(root: str, edits: DataFrame, max_version: int, embedder=None) -> DataFrame:
+    """The entries as they stood at one commit version; nothing is published."""
     spark = edits.sparkSession
     embedder = embedder or LexicalEmbedder()
     check_embedder(spark, root, embedder)
     base = index_store.read_index(spark, root, 0)
-    synced = entries_at_version(base, edits, max_version)
-    with_vectors = reuse_vectors(synced, base, embedder)
-    latest = index_store.current_version(spark, root)
-    new_version = latest + 1
-    top = edits.agg(F.max("commit_version")).first()[0] if max_version is None else max_version
-    index_store.write_version(with_vectors, root, new_version, embedder.name, embedder.dim, int(top or 0))
-    return index_store.read_index(spark, root, new_version)
+    return reuse_vectors(entries_at_version(base, edits, max_version), base, embedder)
 
 
 def entries_at_version(base: DataFrame, edits: DataFrame, max_version: int | None = None) -> DataFrame:

@@ -47,3 +47,23 @@ def _projection_model(dim: int, seed: int):
 def projection_embedder(dim: int = PROJECTION_DIM, seed: int = PROJECTION_SEED) -> BatchModelEmbedder:
     """A deterministic stand-in batch model: hashed token counts times a fixed random projection."""
     return BatchModelEmbedder(f"projection-{dim}-seed{seed}", dim, lambda: _projection_model(dim, seed))
+
+
+def _counting_model(dim: int):
+    import regex
+
+    token_re = regex.compile(r"[\p{L}\p{N}]+")
+
+    def model(texts: list[str]) -> np.ndarray:
+        counts = np.zeros((len(texts), dim))
+        for row, text in zip(counts, texts, strict=True):
+            for token in token_re.findall(text.lower()):
+                row[int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16) % dim] += 1.0
+        return counts
+
+    return model
+
+
+def counting_embedder(dim: int = 64) -> BatchModelEmbedder:
+    """A stand-in batch model whose vectors hold hashed token counts."""
+    return BatchModelEmbedder(f"standin-{dim}", dim, lambda: _counting_model(dim))

@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelgate.functions.scoring import top_chunks_in_block, top_vectors_in_block
-from labelgate.functions.text import bucket_histogram, token_buckets
+from labelgate.functions.text import EMBEDDER_NAME, bucket_histogram, token_buckets
+from labelgate.operators.index import LexicalEmbedder, check_embedder
+from labelgate.sources import index_store
 
 MAX_BLOCK_ROWS = 4096
 MIN_BLOCK_ROWS = 256
@@ -116,6 +118,20 @@ def embed_queries(queries: DataFrame, text: str = "question") -> DataFrame:
     return queries.withColumn("qtokens", token_buckets(F.col(text)))
 
 
+def embed_with(queries: DataFrame, embedder) -> DataFrame:
+    """Queries with ``qvec`` and ``qnorm`` from a caller's model, which sees each distinct question once."""
+    texts = queries.select("question").distinct().select("question", embedder.vector(F.col("question")).alias("v"))
+    return queries.join(texts, "question").select(queries["*"], F.col("v.embedding").alias("qvec"), F.col("v.norm").alias("qnorm"))
+
+
+def search_index(requests: DataFrame, root: str, k: int = 5, embedder=None, on_missing: str = "allow") -> DataFrame:
+    """Retrieve from a stored index with the model that built it; another model or dimension is refused."""
+    spark = requests.sparkSession
+    embedder = embedder or LexicalEmbedder()
+    check_embedder(spark, root, embedder)
+    return retrieve(requests, index_store.read_index(spark, root), k, on_missing, embedder=embedder)
+
+
 def dense_queries(queries: DataFrame) -> DataFrame:
     """Queries with the dense vector ``qvec`` and its norm ``qnorm`` computed from ``qtokens``."""
     v = bucket_histogram(F.col("qtokens"))
@@ -188,7 +204,7 @@ def similarity_join(
 ) -> DataFrame:
     """Top-k entries per query under label and path filters.
 
-    queries: request_id, qtokens, departments (array or null), paths (array or null).
+    queries: request_id, qtokens (or qvec and qnorm), departments (array or null), paths (array or null).
     entries: chunk_id, path, departments, embedding, norm.
     Returns request_id, rank, chunk_id, path, score.
     """
@@ -200,7 +216,7 @@ def similarity_join(
     )
     q = queries.select(
         "request_id",
-        "qtokens",
+        *(c for c in ("qtokens", "qvec", "qnorm") if c in queries.columns),
         F.col("departments").alias("allowed"),
         "paths",
         F.lit(None).cast("array<int>").alias("cells"),
@@ -218,17 +234,21 @@ def retrieve(
     on_missing: str = "allow",
     block_rows: int | None = None,
     max_queries: int = MAX_QUERIES_PER_GROUP,
+    embedder=None,
 ) -> DataFrame:
     """The k best entries each request's filter allows.
 
     requests: request_id, question, departments, paths (as from
     ``with_search_params``), and optionally ``qtokens`` when the questions are
     already tokenised.  With ``on_missing='deny'`` a request that leaves
-    departments unconstrained sees nothing instead of everything.
+    departments unconstrained sees nothing instead of everything.  ``embedder`` is
+    the model that embedded the entries, if not the default one.
     """
     if on_missing not in ("allow", "deny"):
         raise ValueError("on_missing must be 'allow' or 'deny'")
-    if "qtokens" in requests.columns:
+    if embedder is not None and embedder.name != EMBEDDER_NAME:
+        q = embed_with(requests.select("request_id", "question", "departments", "paths"), embedder)
+    elif "qtokens" in requests.columns:
         q = requests.select("request_id", "question", "departments", "paths", "qtokens")
     else:
         q = embed_queries(requests.select("request_id", "question", "departments", "paths"))
@@ -240,8 +260,9 @@ def retrieve(
 def project_hits(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Hits with only the key, text and document URI roles: request_id, rank, chunk_id, chunked_text, path."""
     text = index.select("chunk_id", "path", "chunked_text")
-    joined = hits.join(text, ["chunk_id", "path"], "left")
-    return joined.select("request_id", "rank", "chunk_id", "chunked_text", "path")
+    same = (F.col("h.chunk_id") == F.col("t.chunk_id")) & F.col("h.path").eqNullSafe(F.col("t.path"))
+    joined = hits.alias("h").join(text.alias("t"), same, "left")
+    return joined.select("h.request_id", "h.rank", "h.chunk_id", "t.chunked_text", "h.path")
 
 
 def score_vector_blocks(routed_entries: DataFrame, routed_queries: DataFrame, k: int) -> DataFrame:

@@ -99,11 +99,11 @@ def texts_to_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.texts_to_embed(read_table(spark, data_dir, "chunk_rows"), read_table(spark, data_dir, "chunk_edits"))
 
 
-def synced_index(spark: SparkSession, data_dir: str, max_version: int | None = None) -> tuple[DataFrame, DataFrame]:
+def synced_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Build version 0 from the chunk rows, sync it with the change feed; return (version 0, synced)."""
     root = fresh_dir(spark, "index")
     v0 = ix.build_index(read_table(spark, data_dir, "chunk_rows"), root)
-    synced = ix.sync_index(root, read_table(spark, data_dir, "chunk_edits"), max_version=max_version)
+    synced = ix.sync_index(root, read_table(spark, data_dir, "chunk_edits"))
     return v0, synced
 
 
@@ -114,7 +114,9 @@ def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_as_of_version(spark: SparkSession, data_dir: str, version: int = AS_OF_VERSION) -> DataFrame:
     """The index as it stood at one commit version of the change feed."""
-    return synced_index(spark, data_dir, version)[1].select(*INDEX_COLUMNS)
+    root = fresh_dir(spark, "index")
+    ix.build_index(read_table(spark, data_dir, "chunk_rows"), root)
+    return ix.index_as_of(root, read_table(spark, data_dir, "chunk_edits"), version).select(*INDEX_COLUMNS)
 
 
 def chunk_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,7 +271,6 @@ allowed AS (
     FROM searches s
 )
 SELECT request_id, n_allowed, (SELECT count(*) FROM entries) AS n_index,
-       n_allowed / (SELECT count(*) FROM entries) AS selectivity,
-       CASE WHEN paths IS NOT NULL OR n_allowed <= 1024 THEN 'exact' ELSE 'cells' END AS served_by
+       n_allowed / (SELECT count(*) FROM entries) AS selectivity
 FROM allowed
 """

@@ -51,17 +51,18 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+SLOT_BYTES = 32 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame over all task slots before CPU-heavy per-row work.
+    """Spread a small DataFrame over all task slots before CPU-heavy per-row work.
 
-    Large inputs already arrive in many partitions and pass through unchanged;
-    a small input read from a few files is round-robin repartitioned so that
-    tokenising and embedding use every core.
+    Large inputs already arrive in many partitions and pass through unchanged.  The
+    optimizer's size estimate decides, so no job runs for it.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(slots) if size < slots * SLOT_BYTES else df
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:

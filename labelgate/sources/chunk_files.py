@@ -3,12 +3,14 @@
 CSV format: UTF-8, LF line ends, a header ``path;chunked_text;chunk_id;departments``,
 ``;`` between fields, ``"`` around fields that need it with quotes doubled inside.
 White space is never trimmed.  Null is written as ``\\N`` and the empty string as
-``""``, so the two stay distinct; records may span lines.
+``""``; a value that begins with a backslash gets another one before it, so that all
+three stay distinct.  Records may span lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelgate.sources.tables import CHUNK_SCHEMA
 
@@ -25,11 +27,25 @@ CSV_OPTIONS = {
 }
 
 
+RECORDS_PER_FILE = 100_000  # one task reads a file, as records span lines
+
+
+def _escaped(name: str) -> Column:
+    value = F.col(name)
+    return F.when(value.startswith("\\"), F.concat(F.lit("\\"), value)).otherwise(value).alias(name)
+
+
+def _unescaped(name: str) -> Column:
+    value = F.col(name)
+    return F.when(value.startswith("\\"), F.expr(f"substring({name}, 2)")).otherwise(value).alias(name)
+
+
 def write_chunks_csv(chunks: DataFrame, path: str) -> None:
     """Write a chunk table as a folder of CSV files (fails if the folder exists)."""
     (
-        chunks.select(*CHUNK_SCHEMA.fieldNames())
+        chunks.select(*(_escaped(c) for c in CHUNK_SCHEMA.fieldNames()))
         .write.options(**CSV_OPTIONS)
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .option("lineSep", "\n")
         .mode("errorifexists")
         .csv(path)
@@ -38,7 +54,8 @@ def write_chunks_csv(chunks: DataFrame, path: str) -> None:
 
 def read_chunks_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read chunk CSV files with the fixed four-string schema; records may span lines."""
-    return spark.read.schema(CHUNK_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    rows = spark.read.schema(CHUNK_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return rows.select(*(_unescaped(c) for c in CHUNK_SCHEMA.fieldNames()))
 
 
 # --- versioned chunk table with change capture ----------------------------------------

@@ -16,12 +16,13 @@ skip whole folders (null labels go to the default partition).
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelgate.session import list_dir_names, read_text_file, write_text_file
+from labelgate.session import list_dir_names, path_exists, read_text_file, write_text_file
 
 INDEX_COLUMNS = ["chunk_id", "path", "chunked_text", "departments", "content_hash", "embedding", "norm"]
 
@@ -106,6 +107,27 @@ def write_version(
     write_text_file(spark, f"{root}/_commits/v{version:06d}.json", json.dumps(record))
 
 
+CHANGE_SCHEMA = "chunk_id string, path string, chunked_text string, departments string, change_type string, commit_version long"
+
+
+def write_changes(changes: DataFrame, root: str, version: int) -> DataFrame:
+    """Store the last change of every key applied up to an index version, and read it back.
+
+    Each attempt writes a folder of its own, which counts once the version is committed.
+    """
+    spark = changes.sparkSession
+    path = f"{root}/_changes/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    changes.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(path)
+
+
+def read_changes(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The last change of every key applied up to a committed version."""
+    names = [n for n in list_dir_names(spark, f"{root}/_changes") if n.startswith(f"v{version:06d}-")]
+    done = [n for n in names if path_exists(spark, f"{root}/_changes/{n}/_SUCCESS")]
+    return spark.read.schema(CHANGE_SCHEMA).parquet(*(f"{root}/_changes/{n}" for n in done))
+
+
 def read_index(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """Entries of the current (or a given) committed version, with the explicit index schema."""
     version = current_version(spark, root) if version is None else version

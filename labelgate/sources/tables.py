@@ -143,8 +143,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a table as a file stream with the table's schema, one file per micro-batch by default.
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Read a table as a file stream with the table's schema, at most 1,000 files per micro-batch by default.
 
     A table stored as a folder of files is streamed from that folder; a table
     stored as a single file is streamed from its folder with a file-name filter.

@@ -35,12 +35,12 @@ def append_batch(trace: DataFrame, root: str, batch_id: str) -> bool:
     target = f"{root}/batch={batch_id}"
     if path_exists(trace.sparkSession, f"{target}/_SUCCESS"):
         return False
-    trace.write.mode("overwrite").parquet(target)
+    trace.write.mode("append").parquet(target)
     return True
 
 
 def read_trace(spark: SparkSession, root: str) -> DataFrame:
     """The trace table, one row per request_id (the latest batch wins)."""
     rows = spark.read.schema(TRACE_SCHEMA).parquet(root)
-    w = Window.partitionBy("request_id").orderBy(F.desc("batch"))
+    w = Window.partitionBy("request_id").orderBy(F.length("batch").desc(), F.desc("batch"))  # 9 comes before 10
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch")

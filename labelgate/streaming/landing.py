@@ -45,7 +45,7 @@ def _write_once(df: DataFrame, folder: str) -> None:
     """Write a batch's rows unless that batch already landed (a replayed batch writes nothing)."""
     if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("append").parquet(folder)
 
 
 def land_replies(source: DataFrame, table: str, checkpoint: str) -> None:

@@ -88,25 +88,40 @@ def test_build_index_with_model_records_its_embedder(spark, data_root):
     assert df.count() == common.index(spark, f"{data_root}/sf0.001").count()
 
 
-def test_cell_probing_returns_valid_ranked_hits(spark, data_root):
-    from labelgate.operators import cells, retrieval
+def recall(exact, found, key, hit):
+    """Share of the exact hits that are also found, averaged over requests with any."""
+    want = exact.groupby(key)[hit].apply(lambda g: set(map(tuple, g.values)))
+    got = found.groupby(key)[hit].apply(lambda g: set(map(tuple, g.values)))
+    return np.mean([len(w & got.get(i, set())) / len(w) for i, w in want.items()])
 
-    sf = f"{data_root}/sf0.01"
-    idx = common.index(spark, sf)
-    searches = common.searches(spark, sf)
-    exact = retrieval.retrieve(searches, idx, 5).toPandas()
-    centroids = cells.stand_in_centroids(idx, 16)
-    probed = cells.retrieve_ann(searches, idx, centroids, 5, n_probe=4, flat_cutoff=0).toPandas()
-    exact_scores = {(r.request_id, r.chunk_id, r.path): r.score for r in exact.itertuples()}
-    full = retrieval.retrieve(searches, idx, 1000).toPandas()
-    allowed = {(r.request_id, r.chunk_id, r.path): r.score for r in full.itertuples()}
-    for r in probed.itertuples():
-        assert allowed[(r.request_id, r.chunk_id, r.path)] == r.score
-    for rid, group in probed.groupby("request_id"):
-        assert sorted(group["rank"]) == list(range(1, len(group) + 1))
+
+def test_cell_probing_finds_nine_tenths_of_the_exact_hits(spark, data_root):
+    from labelgate.plans import retrieval_jobs
+
+    sf = f"{data_root}/sf0.1"
+    exact, found = retrieval_jobs.retrieve(spark, sf).toPandas(), cell_jobs.retrieve_ann(spark, sf).toPandas()
+    assert recall(exact, found, "request_id", ["chunk_id", "path"]) >= 0.9
+    assert (exact.groupby("request_id").size() == found.groupby("request_id").size()).all()
+    shared = exact.merge(found, on=["request_id", "chunk_id", "path"])
+    assert (shared.score_x == shared.score_y).all()
+    for _, group in found.groupby("request_id"):
         ordered = group.sort_values("rank")
         keys = list(zip(-ordered.score, ordered.chunk_id, ordered.path))
-        assert keys == sorted(keys)
-        assert len(group) == min(5, len(exact[exact.request_id == rid]))
-    hit = sum(1 for r in probed.itertuples() if (r.request_id, r.chunk_id, r.path) in exact_scores)
-    assert hit / max(1, len(exact)) > 0.3
+        assert list(ordered["rank"]) == list(range(1, len(group) + 1)) and keys == sorted(keys)
+
+
+def test_vector_cells_find_nine_tenths_of_the_exact_neighbours(spark, data_root):
+    from labelgate.plans import retrieval_jobs
+
+    sf = f"{data_root}/sf0.1"
+    exact, found = retrieval_jobs.knn_embeddings(spark, sf).toPandas(), cell_jobs.knn_embeddings_ann(spark, sf).toPandas()
+    assert recall(exact, found, "vec_id", ["neighbour_id"]) >= 0.9
+
+
+def test_repeated_vectors_still_give_all_cells(spark):
+    from labelgate.operators import cells
+
+    rng = np.random.default_rng(1)
+    distinct = rng.normal(size=(100, 8)).tolist()
+    rows = [(distinct[i % 100 if i % 20 == 0 else 0],) for i in range(1000)] + [(v,) for v in distinct]
+    assert len(cells.train_centroids(spark.createDataFrame(rows, "embedding array<double>"), 64, 5)) == 64
