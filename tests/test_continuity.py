@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelgate.functions.text import label_form
 from labelgate.operators import corpus, generation, retrieval
@@ -111,13 +112,8 @@ def test_documents_merged_in_batches_count_every_delivery(spark):
 
 
 def test_the_latest_trace_batch_wins_beyond_nine(spark, scratch):
+    schema = T.StructType(trace_store.TRACE_SCHEMA.fields[:-1])
     for batch in ("9", "10"):
-        row = (1, batch, *[None] * (len(trace_store.TRACE_SCHEMA.fields) - 3))
-        trace_store.append_batch(spark.createDataFrame([row], _trace_schema()), scratch, batch)
+        row = dict.fromkeys(schema.fieldNames()) | {"request_id": 1, "question": batch}
+        trace_store.append_batch(spark.createDataFrame([row], schema), scratch, batch)
     assert trace_store.read_trace(spark, scratch).first().question == "10"
-
-
-def _trace_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(trace_store.TRACE_SCHEMA.fields[:-1])
