@@ -36,7 +36,7 @@ def ranked(rows: DataFrame, group: list[str], position: Column, order: list[str]
     return at.select("r.*", (F.col("_start") + F.col("_inside")).alias(name)).drop("_bucket", "_inside")
 
 
-def interleave(docs: DataFrame, shards: int = 16, seed: int = 17, bucket_rows: int = 50_000) -> DataFrame:
+def interleave(docs: DataFrame, shards: int = 16, seed: int = 17, bucket_rows: int = 5_000) -> DataFrame:
     """Assign every row a shard and a slot, both from 0.
 
     Returns doc_id, source, size (UTF-8 bytes of the text plus 1), text_crc32, shard and slot.
