@@ -48,8 +48,9 @@ def tile_pairs(fingerprints: DataFrame, digits: int, radius: int, tile: int = 20
     pairs = a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.block") == F.col("b.block")) & ordered & near)
     place = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("level", "salt")]
     chosen = pairs.select("a.table", "a.block", *place, F.col("a.tile").alias("left"), F.col("b.tile").alias("right"))
-    # Spread the comparisons of one large block over all tasks.
-    return chosen.repartition("table", "block", *(c for c in chosen.columns if c[1] == "_")).select("table", "left", "right")
+    # The comparisons take time, not room: a fixed number keeps them from being merged into few tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chosen.repartition(tasks, "table", "block", *(c for c in chosen.columns if c[1] == "_")).select("table", "left", "right")
 
 
 def as_words(fingerprints: list[str]) -> np.ndarray:
