@@ -103,37 +103,38 @@ def query_matrix(queries: pd.DataFrame, dim: int) -> tuple[np.ndarray, np.ndarra
     return stack(queries["qvec"]), queries["qnorm"].to_numpy(dtype=np.float64)
 
 
-def _label_codes(labels: pd.Series) -> tuple[np.ndarray, dict]:
-    """Integer code per entry label (null gets -1) and the code of every distinct label."""
-    codes, uniques = pd.factorize(labels, use_na_sentinel=True)
+def _codes(values: pd.Series) -> tuple[np.ndarray, dict]:
+    """Integer code per entry's label or path (null gets -1) and the code of every distinct value."""
+    codes, uniques = pd.factorize(values, use_na_sentinel=True)
     return codes, {u: i for i, u in enumerate(uniques)}
 
 
 def allowed_mask(
-    n: int,
-    label_codes: np.ndarray,
-    code_of: dict,
+    labels: tuple[np.ndarray, dict],
     allowed,
-    paths: np.ndarray | None = None,
+    paths: tuple[np.ndarray, dict] | None = None,
     allowed_paths=None,
     cells: np.ndarray | None = None,
     allowed_cells=None,
 ) -> np.ndarray | None:
     """Entries of a block one query may see, or None when it may see all of them."""
     mask = None
-    if allowed is not None:
-        wanted = [code_of[a] for a in allowed if a in code_of]
-        mask = np.isin(label_codes, np.asarray(wanted, dtype=label_codes.dtype))
-    if allowed_paths is not None and paths is not None:
-        keep = set(allowed_paths)
-        m = np.fromiter((p in keep for p in paths), dtype=bool, count=n)
-        mask = m if mask is None else mask & m
+    for column, wanted in ((labels, allowed), (paths, allowed_paths)):
+        if column is not None and wanted is not None:
+            codes, code_of = column
+            m = np.isin(codes, np.asarray([code_of[w] for w in wanted if w in code_of], dtype=codes.dtype))
+            mask = m if mask is None else mask & m
     if allowed_cells is not None and cells is not None:
         m = np.isin(cells, np.asarray(allowed_cells, dtype=cells.dtype))
         mask = m if mask is None else mask & m
     return mask
 
 
+def _current(entries: pd.DataFrame, at) -> np.ndarray:
+    """Entries that had come (``since``) and not yet gone (``until``) at a time; null bounds are open."""
+    return ~(entries["since"] > at).to_numpy() & ~(entries["until"] <= at).to_numpy()
+
+
 def _cells(entries: pd.DataFrame) -> np.ndarray | None:
     if "cell" not in entries or entries["cell"].isna().all():
         return None
@@ -146,7 +147,8 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     entries: chunk_id, path, label, cell, embedding, norm.  queries: request_id,
     qtokens (token buckets) or qvec and qnorm, allowed (labels, or null for
     all), paths (null for all), cells (null for all).  A block may hold several labels; each query only scores
-    the entries it is allowed to see.
+    the entries it is allowed to see.  Where entries have a time span (since, until),
+    queries have a time ``at`` and score only the entries current then.
     """
     empty = pd.DataFrame(
         {
@@ -161,12 +163,11 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     # A request allowed several labels packed into this block is routed here once per label.
     queries = queries.drop_duplicates(subset=["request_id"]).reset_index(drop=True)
     entries = entries.sort_values(["chunk_id", "path"], kind="stable").reset_index(drop=True)
-    n = len(entries)
     e = stack(entries["embedding"])
     en = entries["norm"].to_numpy(dtype=np.float64)
     chunk_ids = entries["chunk_id"].to_numpy(dtype=object)
     paths = entries["path"].to_numpy(dtype=object)
-    codes, code_of = _label_codes(entries["label"])
+    labels, path_codes = _codes(entries["label"]), _codes(entries["path"])
     cells = _cells(entries)
     req_ids = queries["request_id"].to_numpy(dtype=np.int64)
     allowed = queries["allowed"].to_numpy(dtype=object)
@@ -180,9 +181,11 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
         s = cosine_scores(qm, qn, e, en)
         for row in range(len(qb)):
             i = start + row
-            mask = allowed_mask(n, codes, code_of, allowed[i], paths, allowed_paths[i], cells, allowed_cells[i])
+            mask = allowed_mask(labels, allowed[i], path_codes, allowed_paths[i], cells, allowed_cells[i])
             if mask is not None:
                 s[row, ~mask] = -np.inf
+            if "since" in entries:
+                s[row, ~_current(entries, queries["at"].iloc[i])] = -np.inf
         for row, sel in enumerate(select_top_k(s, k)):
             if len(sel):
                 out_req.append(np.full(len(sel), req_ids[start + row], dtype=np.int64))
@@ -220,10 +223,9 @@ def top_vectors_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -
     # A query probing several cells packed into this block is routed here once per cell.
     queries = queries.drop_duplicates(subset=["query_id"]).reset_index(drop=True)
     entries = entries.sort_values("vec_id", kind="stable").reset_index(drop=True)
-    n = len(entries)
     e = stack(entries["embedding"])
     ids = entries["vec_id"].to_numpy(dtype=np.int64)
-    codes, code_of = _label_codes(entries["label"])
+    labels = _codes(entries["label"])
     cells = _cells(entries)
     qids = queries["query_id"].to_numpy(dtype=np.int64)
     qlabels = queries["qlabel"].to_numpy(dtype=object)
@@ -237,7 +239,7 @@ def top_vectors_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -
         s[qb_ids[:, None] == ids[None, :]] = -np.inf
         for row in range(len(qb)):
             i = start + row
-            mask = allowed_mask(n, codes, code_of, [qlabels[i]], None, None, cells, qcells[i])
+            mask = allowed_mask(labels, [qlabels[i]], None, None, cells, qcells[i])
             s[row, ~mask] = -np.inf
         for row, sel in enumerate(select_top_k(s, k)):
             if len(sel):

@@ -98,7 +98,8 @@ def word_windows(word_array: Column, size: int, overlap: int) -> Column:
 
     Windows start at 0, size - overlap, 2 * (size - overlap), ... up to the last
     start not above max(n - overlap - 1, 0); each holds up to ``size`` words.
-    No words give no windows.
+    No words give no windows.  ``word_array`` should be a stored column: an expression
+    would be evaluated again for every window.
     """
     step = size - overlap
     n = F.size(word_array)
@@ -109,6 +110,6 @@ def word_windows(word_array: Column, size: int, overlap: int) -> Column:
         lambda s, i: F.struct(
             i.alias("seq"),
             F.array_join(F.slice(word_array, s + 1, F.lit(size)), "").alias("text"),
-            F.size(F.slice(word_array, s + 1, F.lit(size))).alias("n_words"),
+            F.least(n - s, F.lit(size)).alias("n_words"),
         ),
     )

@@ -45,9 +45,8 @@ def upsert_documents(deliveries: DataFrame) -> DataFrame:
 
 def chunk_documents(docs: DataFrame, text: str = "body", size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """Overlapping word windows of each document: doc_id, path, departments, chunk_seq, chunked_text, n_words."""
-    windows = spread(docs).select(
-        "doc_id", "path", "departments", F.explode(word_windows(words(F.col(text)), size, overlap)).alias("w")
-    )
+    split = spread(docs).select("doc_id", "path", "departments", words(F.col(text)).alias("words"))
+    windows = split.select("doc_id", "path", "departments", F.explode(word_windows(F.col("words"), size, overlap)).alias("w"))
     return windows.select(
         "doc_id",
         "path",

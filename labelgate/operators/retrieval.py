@@ -206,17 +206,19 @@ def similarity_join(
 
     queries: request_id, qtokens (or qvec and qnorm), departments (array or null), paths (array or null).
     entries: chunk_id, path, departments, embedding, norm.
+    Entries may have a time span (since, until); queries then have a time ``at``.
     Returns request_id, rank, chunk_id, path, score.
     """
-    e = entries.select("chunk_id", "path", F.col("departments").alias("label"), "embedding", "norm")
+    span = [c for c in ("since", "until") if c in entries.columns]
+    e = entries.select("chunk_id", "path", F.col("departments").alias("label"), "embedding", "norm", *span)
     rows = choose_block_rows(e, block_rows)
     ranges = key_ranges(e, F.col("label"), rows)
     routed_e = route_entries(e, F.col("label"), ranges, ["chunk_id", "path"], rows).select(
-        "gb", "chunk_id", "path", "label", F.lit(None).cast("int").alias("cell"), "embedding", "norm"
+        "gb", "chunk_id", "path", "label", F.lit(None).cast("int").alias("cell"), "embedding", "norm", *span
     )
     q = queries.select(
         "request_id",
-        *(c for c in ("qtokens", "qvec", "qnorm") if c in queries.columns),
+        *(c for c in ("qtokens", "qvec", "qnorm", "at") if c in queries.columns),
         F.col("departments").alias("allowed"),
         "paths",
         F.lit(None).cast("array<int>").alias("cells"),
