@@ -15,44 +15,52 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labelgate.llm.common import runs
-from labelgate.llm.memo import Memo
 from labelgate.session import materialize
 
-#: White space before a word binds to it; no token reaches over the end of such a segment.
-SEGMENT = re.compile(r"\s*\S+|\s+")
+#: What byte-level BPE splits a text into before merging: endings, words, numbers, signs and white space.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, part long, nth long"
 
-_memos: dict[str, Memo] = {}
 
+@cache
+def byte_level_ids(path: str) -> Callable[[str], bytes]:
+    """The ids of a text under a byte-level BPE file, as little-endian 32-bit integers.
 
-def segment_memo(path: str, memo_size: int = 400_000) -> Memo:
-    """The ids of byte-level BPE segments, as little-endian 32-bit integers, remembered by each worker."""
-    if path not in _memos:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
+    tiktoken merges by the file's own vocabulary and gives the same ids as the tokenizers
+    library in a fifth of its time.  It gives up on runs of about a million white space
+    characters; such a text goes to the tokenizers library.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    library = Tokenizer.from_file(path)
+    special = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
+    # The file writes a byte as the character of that number, or from 256 on where that is blank.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    blank = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(blank)}
+    ranks = {bytes(map(byte_of.get, token)): i for token, i in library.get_vocab(with_added_tokens=False).items() if token not in special}
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-        def ids(segment: str) -> bytes:
-            if segment[-1] in ".," and segment[-2:-1].isalnum():  # a token of its own there
-                return memo[segment[:-1]] + memo[segment[-1]]
-            if segment[0] == "\n" and not segment[1:2].isspace() and segment != "\n":  # so is a single line end
-                return memo["\n"] + memo[segment[1:]]
-            return array("I", tokenizer.encode(segment, add_special_tokens=False).ids).tobytes()
+    def ids(text: str) -> bytes:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            return np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-        _memos[path] = memo = Memo(ids, memo_size)
-    return _memos[path]
+    return ids
 
 
 def token_pieces(docs: DataFrame, path: str, end_id: int, size: int) -> DataFrame:
@@ -64,13 +72,13 @@ def token_pieces(docs: DataFrame, path: str, end_id: int, size: int) -> DataFram
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, seen, end = TaskContext.get().partitionId(), [0] * (size + 1), array("I", [end_id]).tobytes()
-        ids_of = segment_memo(path).__getitem__
+        ids_of = byte_level_ids(path)
         for batch in batches:
             texts = batch["text"].fillna("")
             for lo, hi in runs(map(len, texts), 4 << 20):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"][lo:hi], texts[lo:hi], strict=True):
-                    ids = b"".join(map(ids_of, SEGMENT.findall(text))) + end
+                    ids = ids_of(text) + end
                     for at in range(0, len(ids), 4 * size):
                         piece = ids[at : at + 4 * size]
                         length = len(piece) // 4

@@ -132,15 +132,24 @@ def test_plan_places_every_piece_without_overlap(histogram):
 # Letters that Unicode gained lately are letters for some libraries only.
 @given(st.text(st.characters(codec="utf-8", exclude_categories=("Cn", "Cs")), max_size=40) | st.lists(st.sampled_from(["the", " ", ".", "\n", "It's", "é", "é", "Σ", "<|endoftext|>", "\x1c", "　", "12", "!?"])).map("".join))
 @settings(deadline=None, max_examples=400)
-def test_byte_pairs_and_segments_equal_the_library(text):
+def test_byte_pairs_equal_the_library(text):
     coder, library = _coder("word_bpe_49k.json")
     ids, decoded = coder.encode(text)
     expected = library.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ids, "<u4").tolist() == expected
     assert decoded == library.decode(expected, skip_special_tokens=False)
-    memo, library = packing.segment_memo(f"{TOKENIZERS}/byte_bpe_50k.json"), _coder("byte_bpe_50k.json")[1]
-    ids = b"".join(memo[s] for s in packing.SEGMENT.findall(text))
-    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert_byte_level_ids(text)
+
+
+def assert_byte_level_ids(text):
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    expected = _coder("byte_bpe_50k.json")[1].encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing.byte_level_ids(path)(text), "<u4").tolist() == expected
+
+
+@pytest.mark.parametrize("text", ["\n" * 1_500_000, " " * 1_500_000 + "a", "x" * 500_000, "<|endoftext|>" * 3])
+def test_extreme_texts_have_the_library_ids(text):
+    assert_byte_level_ids(text)
 
 
 _loaded = {}
