@@ -162,7 +162,7 @@ def top_chunks_in_block(entries: pd.DataFrame, queries: pd.DataFrame, k: int) ->
         return empty
     # A request allowed several labels packed into this block is routed here once per label.
     queries = queries.drop_duplicates(subset=["request_id"]).reset_index(drop=True)
-    entries = entries.sort_values(["chunk_id", "path"], kind="stable").reset_index(drop=True)
+    entries = entries.sort_values(["chunk_id", "path"], kind="stable", na_position="first").reset_index(drop=True)
     e = stack(entries["embedding"])
     en = entries["norm"].to_numpy(dtype=np.float64)
     chunk_ids = entries["chunk_id"].to_numpy(dtype=object)

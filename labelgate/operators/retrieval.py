@@ -19,12 +19,18 @@ Plan shape (no cross join, no pair explosion):
    matrix product in an Arrow-batched task.  Inside the block, each request is
    masked to its allowed labels, paths and cells and keeps its best ``k``.
 4. Rank the few candidates per request with a window limited to ``k``.
+
+Up to 2048 requests (one question, a micro-batch) travel to the index instead: every task
+scores the entries it reads from the label folders asked for, and the index is not shuffled.
+Both ways give the same hits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,6 +200,53 @@ def score_blocks(
     return ranked.select(*HIT_COLUMNS)
 
 
+MAX_CARRIED_QUERIES = 2048
+MAX_CARRIED_FILTER_BYTES = 16 << 20
+
+
+def carried_queries(queries: DataFrame) -> pd.DataFrame | None:
+    """The queries with dense vectors, if they are few and small enough to travel to every task; else None."""
+    filters = F.octet_length(F.concat_ws(",", "allowed", "paths"))
+    n, size = queries.agg(F.count(F.lit(1)), F.coalesce(F.sum(filters), F.lit(0))).first()
+    if n > MAX_CARRIED_QUERIES or size > MAX_CARRIED_FILTER_BYTES:
+        return None
+    return (queries if "qvec" in queries.columns else dense_queries(queries).drop("qtokens")).toPandas()
+
+
+def only_labels(entries: DataFrame, queries: pd.DataFrame) -> DataFrame:
+    """Entries that some query may see by label; of a stored index, only those labels' folders are read."""
+    if queries["allowed"].isna().any():
+        return entries
+    labels = sorted({label for allowed in queries["allowed"] for label in allowed if label is not None})
+    if "label_key" in entries.columns:
+        entries = entries.where(F.col("label_key").isin([index_store.label_key(F.lit(label)) for label in labels]))
+    return entries.where(F.col("departments").isin(labels))
+
+
+def score_in_place(entries: DataFrame, queries: pd.DataFrame, k: int, rows: int = 2048) -> DataFrame:
+    """Top-k hits of a bounded table of queries, scored where the entries are read."""
+
+    def best(hits: pd.DataFrame) -> pd.DataFrame:
+        ordered = hits.sort_values(["score", "chunk_id", "path"], ascending=[False, True, True], na_position="first")
+        return ordered.groupby("request_id").head(k)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                some = batch[at : at + rows]
+                labels = set(some["label"])
+                asked = queries[[allowed is None or not labels.isdisjoint(allowed) for allowed in queries["allowed"]]]
+                found = top_chunks_in_block(some, asked, k)
+                if len(found):
+                    kept = found if kept is None else best(pd.concat([kept, found]))
+        if kept is not None:
+            yield kept
+
+    candidates = entries.mapInPandas(scan, _CANDIDATE_SCHEMA)
+    return rank_candidates(candidates, k, "request_id", [F.desc("score"), F.asc("chunk_id"), F.asc("path")]).select(*HIT_COLUMNS)
+
+
 def similarity_join(
     queries: DataFrame,
     entries: DataFrame,
@@ -207,21 +260,27 @@ def similarity_join(
     queries: request_id, qtokens (or qvec and qnorm), departments (array or null), paths (array or null).
     entries: chunk_id, path, departments, embedding, norm.
     Entries may have a time span (since, until); queries then have a time ``at``.
+    A given ``block_rows`` always lays the entries out in blocks.
     Returns request_id, rank, chunk_id, path, score.
     """
     span = [c for c in ("since", "until") if c in entries.columns]
-    e = entries.select("chunk_id", "path", F.col("departments").alias("label"), "embedding", "norm", *span)
-    rows = choose_block_rows(e, block_rows)
-    ranges = key_ranges(e, F.col("label"), rows)
-    routed_e = route_entries(e, F.col("label"), ranges, ["chunk_id", "path"], rows).select(
-        "gb", "chunk_id", "path", "label", F.lit(None).cast("int").alias("cell"), "embedding", "norm", *span
-    )
+    columns = ["chunk_id", "path", F.col("departments").alias("label"), "embedding", "norm", *span]
     q = queries.select(
         "request_id",
         *(c for c in ("qtokens", "qvec", "qnorm", "at") if c in queries.columns),
         F.col("departments").alias("allowed"),
         "paths",
-        F.lit(None).cast("array<int>").alias("cells"),
+    )
+    if block_rows is None:
+        carried = carried_queries(q if allow_unconstrained else q.where(F.col("allowed").isNotNull()))
+        if carried is not None:
+            return score_in_place(only_labels(entries, carried).select(*columns), carried, k)
+    e = entries.select(*columns)
+    q = q.withColumn("cells", F.lit(None).cast("array<int>"))
+    rows = choose_block_rows(e, block_rows)
+    ranges = key_ranges(e, F.col("label"), rows)
+    routed_e = route_entries(e, F.col("label"), ranges, ["chunk_id", "path"], rows).select(
+        "gb", "chunk_id", "path", "label", F.lit(None).cast("int").alias("cell"), "embedding", "norm", *span
     )
     routed_q = route_by_keys(q.where(F.col("allowed").isNotNull()), F.col("allowed"), ranges)
     if allow_unconstrained:

@@ -162,9 +162,22 @@ def test_nearest_vectors_brute_force(spark):
     assert got == sorted(expected)
 
 
-def test_plan_has_no_cross_join(spark, corpus, searches):
+@pytest.mark.parametrize("block_rows,step", [(None, "MapInPandas"), (2, "FlatMapCoGroupsInPandas")])
+def test_plan_has_no_cross_join(spark, corpus, searches, block_rows, step):
     entries = embed_entries(index_entries(corpus))
-    plan = retrieval.retrieve(searches, entries, 5)._jdf.queryExecution().executedPlan().toString()
+    plan = retrieval.retrieve(searches, entries, 5, block_rows=block_rows)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    assert "FlatMapCoGroupsInPandas" in plan
+    assert step in plan
+
+
+def test_few_requests_travel_to_the_label_folders_they_ask_for(spark, corpus, searches, scratch, monkeypatch):
+    index = build_index(corpus, scratch)
+    hits = retrieval.retrieve(searches, index, 5, on_missing="deny")
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    assert "label_key" in scan.split("PartitionFilters:")[1].split("]")[0]
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "request_id" in exchanges[0]
+    monkeypatch.setattr(retrieval, "MAX_CARRIED_QUERIES", 0)
+    assert rows(retrieval.retrieve(searches, index, 5, on_missing="deny")) == rows(hits)
