@@ -239,6 +239,10 @@ SELECT md5(path || '#' || CAST(chunk_seq AS VARCHAR)) AS chunk_id, path, chunked
 FROM c
 """
 
+INDEX_DOCUMENTS_SQL = "WITH corpus AS (" + PREPARE_CORPUS_SQL + ")," + dense_vectors_cte("corpus") + """
+SELECT chunk_id, path, chunked_text, departments, embedding, norm FROM dense_entries
+"""
+
 # The chunk table as loaded: every row unchanged, repeats included.
 LOAD_CHUNK_TABLE_SQL = """
 SELECT path, chunked_text, chunk_id, departments FROM chunk_rows

@@ -61,13 +61,17 @@ SELECT request_id, answer, list(chunk_id ORDER BY rank) AS stale_ids,
 FROM stale GROUP BY request_id, answer
 """
 
-RETRIEVE_AS_OF_REQUEST_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + CHANGES_CTE + r""",
+# The same with the entries of the first load as version 0.
+STATES_CTE = CHANGES_CTE + """,
 states AS (
     SELECT * FROM changes
     UNION ALL
     SELECT chunk_id, path, max(chunked_text), max(departments), 0, NULL, true FROM chunk_rows
     WHERE chunk_id IS NOT NULL AND chunked_text <> '' GROUP BY chunk_id, path
-),
+)
+"""
+
+RETRIEVE_AS_OF_REQUEST_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + STATES_CTE + r""",
 seen AS (
     SELECT s.request_id, arg_max(t, t.commit_version) AS e
     FROM searches s JOIN states t ON t.commit_version = 0 OR t.commit_ts <= s.received_at
@@ -101,3 +105,38 @@ SELECT request_id, rank, chunk_id, path, score,
        coalesce((SELECT max(commit_version) FROM chunk_edits c WHERE c.commit_ts <= s.received_at), 0) AS commit_version
 FROM ranked JOIN searches s USING (request_id) WHERE rank <= 5
 """
+
+LABEL_REGISTRY_DRIFT_SQL = "WITH " + PARSED_REQUESTS_CTE + "," + STATES_CTE + """,
+named AS (
+    SELECT event_id, changed_at, label,
+           CASE action WHEN 'retire' THEN 'retired' WHEN 'rename' THEN 'renamed' ELSE 'active' END AS status,
+           CASE WHEN action = 'rename' THEN new_label END AS renamed_to
+    FROM acl_label_events
+    UNION
+    SELECT event_id, changed_at, new_label, 'active', NULL FROM acl_label_events WHERE new_label IS NOT NULL
+),
+cuts AS (
+    SELECT DISTINCT ON (label, changed_at) label, changed_at AS valid_from, status, renamed_to
+    FROM named ORDER BY label, changed_at, event_id DESC
+),
+asked AS (SELECT received_at, unnest(departments) AS label FROM searches),
+labels AS (SELECT label FROM cuts UNION SELECT label FROM asked UNION SELECT departments FROM states WHERE departments IS NOT NULL),
+marks AS (SELECT * FROM cuts UNION ALL SELECT label, NULL, 'unknown', NULL FROM labels),
+periods AS (SELECT *, lead(valid_from) OVER (PARTITION BY label ORDER BY valid_from NULLS FIRST) AS valid_to FROM marks),
+ends AS (SELECT DISTINCT valid_to FROM periods),
+held AS (
+    SELECT valid_to, arg_max(t, t.commit_version) AS e
+    FROM ends JOIN states t ON valid_to IS NULL OR t.commit_version = 0 OR t.commit_ts < valid_to
+    GROUP BY valid_to, t.chunk_id, t.path
+),
+carried AS (SELECT valid_to, e.departments AS label, count(*) AS n FROM held WHERE e.present GROUP BY ALL),
+counted AS (
+    SELECT p.*, coalesce(c.n, 0) AS n,
+           (SELECT count(*) FROM asked a WHERE a.label = p.label AND (p.valid_from IS NULL OR a.received_at >= p.valid_from)
+                AND (p.valid_to IS NULL OR a.received_at < p.valid_to)) AS n_requests
+    FROM periods p LEFT JOIN carried c ON c.label = p.label AND c.valid_to IS NOT DISTINCT FROM p.valid_to
+)
+SELECT label, valid_from, valid_to, status, renamed_to, n_requests,
+       CASE WHEN valid_to IS NULL OR valid_to > (SELECT min(commit_ts) FROM chunk_edits) THEN n END AS n_entries
+FROM counted WHERE n > 0 OR n_requests > 0 OR label IN (SELECT label FROM cuts)
+"""

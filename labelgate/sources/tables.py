@@ -78,6 +78,16 @@ ACL_LABEL_SCHEMA = T.StructType(
     ]
 )
 
+ACL_LABEL_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("new_label", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+    ]
+)
+
 DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -120,6 +130,7 @@ SCHEMAS = {
     "model_replies": MODEL_REPLY_SCHEMA,
     "relevance_marks": RELEVANCE_MARK_SCHEMA,
     "acl_labels": ACL_LABEL_SCHEMA,
+    "acl_label_events": ACL_LABEL_EVENT_SCHEMA,
     "documents": DOCUMENT_SCHEMA,
     "conversations": CONVERSATION_SCHEMA,
     "embeddings": EMBEDDING_SCHEMA,
