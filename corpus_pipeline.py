@@ -3,6 +3,10 @@
 ``run(spark, data_dir)`` scores quality, identifies languages, removes near-copies and
 secrets, and packs what is left.  Every stage writes its result to a new folder below
 the session's shared folder, and the next one reads it from there.
+
+Stages take any extra columns along and accept empty tables.  Null and empty texts are
+scored like other texts of no words, dropped as of no known language, and would otherwise count as
+copies of each other.  Rows without an id teach nothing and are kept or dropped by their text.
 """
 
 from __future__ import annotations
