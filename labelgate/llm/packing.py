@@ -1,8 +1,8 @@
 """Pack token sequences of many lengths into training sequences with little padding.
 
 Shortest-pack-first over the histogram of lengths: from the longest length to the
-shortest, each group of equally long pieces goes to the packs that are filled least,
-or opens new ones.  Only the histogram is needed for that, so the plan is computed once,
+shortest, each group of equally long pieces goes to the packs that are filled least.
+When none has room, it opens new ones and puts as many pieces into each as fit.  Only the histogram is needed for that, so the plan is computed once,
 whatever the number of documents.  Packs of one pattern hold consecutive numbers, and a
 piece finds its place by its rank among the pieces of its length.
 
@@ -103,14 +103,15 @@ def plan_packs(histogram: dict[int, int], size: int) -> list[tuple[int, int, int
         while left:
             if open_packs and open_packs[0][0] + length <= size:
                 filled, _, pack, packs = heapq.heappop(open_packs)
+                if packs > left:
+                    heapq.heappush(open_packs, (filled, next(order), pack + left, packs - left))
+                    packs = left
+                shortest = open_packs[0][0] if open_packs else filled
+                each = max(1, min((shortest - filled) // length, (size - filled) // length, left // packs))
             else:
-                filled, pack, packs = 0, numbers, left
-                numbers += left
-            if packs > left:
-                heapq.heappush(open_packs, (filled, next(order), pack + left, packs - left))
-                packs = left
-            shortest = open_packs[0][0] if open_packs else filled
-            each = 1 if not filled else max(1, min((shortest - filled) // length, (size - filled) // length, left // packs))
+                each = min(left, size // length)
+                filled, pack, packs = 0, numbers, left // each
+                numbers += packs
             plan.append((length, rank, packs, each, pack, filled))
             filled += each * length
             if filled < size:

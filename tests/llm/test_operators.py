@@ -129,6 +129,14 @@ def test_plan_places_every_piece_without_overlap(histogram):
     assert ranks == histogram and max(taken.values()) <= 40 and set(taken) == set(range(len(taken)))
 
 
+def test_many_pieces_of_one_short_length_leave_little_padding():
+    packs = lambda histogram: sum(p * (offset == 0) for _, _, p, _, _, offset in packing.plan_packs(histogram, 2048))
+    assert packs({300: 100_000}) == 16_667
+    lengths = np.random.default_rng(7).lognormal(5.5, 1, 200_000).astype(int).clip(1, 2048)
+    histogram = Counter(lengths.tolist()) + Counter({300: 100_000})
+    assert packs(histogram) * 2048 < 1.01 * sum(length * n for length, n in histogram.items())
+
+
 # Letters that Unicode gained lately are letters for some libraries only.
 @given(st.text(st.characters(codec="utf-8", exclude_categories=("Cn", "Cs")), max_size=40) | st.lists(st.sampled_from(["the", " ", ".", "\n", "It's", "é", "é", "Σ", "<|endoftext|>", "\x1c", "　", "12", "!?"])).map("".join))
 @settings(deadline=None, max_examples=400)
