@@ -57,7 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokenized documents in training sequences of 2,048 tokens."""
+    """Place the documents' token ids in training sequences of 2,048 tokens."""
     return queries.pack_documents(docs)
 
 

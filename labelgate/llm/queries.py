@@ -43,14 +43,19 @@ def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in training sequences of 2,048 tokens."""
-    return pack_documents(_table(spark, data_dir, "documents"))
+    pieces = document_pieces(_table(spark, data_dir, "documents"))
+    stored = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return packing.pack(stored, SEQUENCE).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of documents, in pieces that fit a training sequence."""
+    return packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack documents; token ids are given by their CRC-32."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE)
-    stored = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return packing.pack(stored, SEQUENCE).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Tokenize and pack documents; ``ids`` holds each piece's token ids as little-endian 32-bit integers."""
+    return packing.pack(materialize(document_pieces(docs), "pieces"), SEQUENCE)
 
 
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from labelgate.llm import queries
 
 ENGLISH = "the people of this town think that their house by the river was never sold and every summer they return there with friends".split()
 GERMAN = "die leute dieser stadt glauben dass ihr haus am fluss nie verkauft wurde und jeden sommer kehren sie mit freunden dorthin".split()
@@ -83,6 +85,9 @@ def test_run_packs_what_the_stages_keep(spark, folder):
     kept = set(found["doc_id"].fillna(-1).astype(int))
     assert {*range(200), 1000, 1010} <= kept and not kept & {*range(200, 300), 1001, 1002, 1003, 1020, 1021, 1022, 1023}
     assert found.groupby("sequence_id")["length"].sum().max() <= 2048
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    ids = np.frombuffer(found["ids"][found["doc_id"] == 0].item(), "<u4").tolist()
+    assert tokenizer.decode(ids[:-1]) == sentence(0, ENGLISH) and ids[-1] == queries.END_ID
 
 
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES, ids=[s[0] for s in corpus_pipeline.STAGES])
