@@ -9,8 +9,9 @@ verified by its exact integer product, so nothing is lost.
 
 Vectors that are null, or hold a null or a component that is not finite, take no part,
 nor do rows without an id.  Vectors that lack components count as zero there.  Each
-repeated row is a candidate of its own, except for queries with its id.  Equal scores
-go by smaller id.  Products must fit a signed 64-bit integer.
+repeated row is a candidate of its own, except for queries with its id.  Of query rows
+that repeat an id only the one with the smallest vector asks, compared component by
+component.  Equal scores go by smaller id.  Products must fit a signed 64-bit integer.
 """
 
 from __future__ import annotations
@@ -102,7 +103,8 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 10, bucket_rows: in
     where = F.broadcast(spark.createDataFrame(layout, "step int, first int, parts int"))
     placed = vectors.join(where, "step").withColumn("bucket", F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
 
-    queries = vectors.where(is_query).select("vec_id", "vector", "length")
+    asking = vectors.where(is_query).groupBy("vec_id").agg(F.min(F.struct("vector", "length")).alias("row"))
+    queries = materialize(asking.select("vec_id", "row.vector", "row.length"), "query-vectors")
     blocks = queries.count() // block_queries + 1
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")

@@ -99,6 +99,13 @@ def test_top_products_equal_all_products(spark, spread):
     assert len(found) == 150 and top_products.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_query_rows_ask_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [2.0, -1.0]), *((i, [float(i), 0.0]) for i in range(1, 31))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_products.top_products(table, F.col("vec_id") == 0, k=10, bucket_rows=5).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(n, 31 - n, (31 - n) << 20) for n in range(1, 11)]
+
+
 def test_pieces_cover_every_token_once_and_fit_their_sequences(spark):
     docs, path = documents(spark), f"{TOKENIZERS}/byte_bpe_50k.json"
     stored = packing.materialize(packing.token_pieces(docs, path, 1, 64), "test-pieces")
