@@ -20,6 +20,8 @@ from labelgate.session import materialize
 
 LEAST_QUALITY = 0.5
 LEAST_CERTAINTY = 0.5
+STRANGE = 1.5  # times what 99.9 % of the training texts stay below
+LEAST_STRANGE = 6.0
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,10 +32,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those whose language stays uncertain."""
-    names, logs = languages.train(docs, ~held_out("doc_id", 4, 2))
+    """Drop texts without letters, those whose language stays uncertain, and those of no known language.
+
+    The last are far stranger than the texts that the predicted language was learned from.
+    """
+    learn = ~held_out("doc_id", 4, 2)
+    names, logs = languages.train(docs, learn)
     found, name = with_field(docs, "found", languages.language("text", names, logs, docs))
-    sure = (F.col(name)["lang_pred"] != languages.UNKNOWN) & (F.col(name)["score"] >= LEAST_CERTAINTY)
+    guess = F.col(name)
+    learned = found.where(learn & (F.col("lang") == guess["lang_pred"])).select(guess["lang_pred"].alias("lang"), guess["strangeness"].alias("s"))
+    spans = learned.groupBy("lang").agg(F.percentile_approx("s", 0.999, 10_000).alias("s")).collect()  # one row per language
+    limit = F.lit(float("inf"))
+    for r in spans:
+        limit = F.when(guess["lang_pred"] == r["lang"], max(LEAST_STRANGE, STRANGE * r["s"])).otherwise(limit)
+    sure = (guess["lang_pred"] != languages.UNKNOWN) & (guess["score"] >= LEAST_CERTAINTY) & (guess["strangeness"] <= limit)
     return found.where(sure).drop(name)
 
 

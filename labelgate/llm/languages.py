@@ -4,6 +4,10 @@ Two- and three-letter runs of a text, letters in lower case and everything else
 space, are hashed into buckets.  Bucket counts per language, over all training texts,
 give a matrix of log probabilities; a text's score is the sum of its n-grams' columns.
 
+How unlike its language a text is, its ``strangeness``, compares the mean log probability of
+its n-grams with what the language's own n-grams have, in standard deviations of such a
+mean.  The posterior cannot tell that: it only compares the known languages.
+
 A text that is null or has no letter is ``und`` with score 0, as is every text when there
 was nothing to learn from.  Repeated training rows count repeatedly.
 """
@@ -22,6 +26,7 @@ from labelgate.llm.common import partition_sums, runs
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+MOST_GRAMS = 200  # longer texts do not get stricter limits: their topics differ, too
 CELLS = 1 << 22  # numbers looked up at once: characters times languages
 
 
@@ -82,23 +87,30 @@ def train(docs: DataFrame, learn: Column) -> tuple[list[str], np.ndarray]:
 
 
 def language(text: str | Column, names: list[str], logs: np.ndarray, docs: DataFrame) -> Column:
-    """A struct of ``lang_pred`` and ``score``, the posterior probability, for a text column of ``docs``."""
+    """A struct of ``lang_pred``, ``score`` (the posterior probability) and ``strangeness`` for a text column of ``docs``."""
+    share = np.exp(logs[:, 1:-1])
+    usual = (share * logs[:, 1:-1]).sum(1)
+    spread = np.sqrt((share * (logs[:, 1:-1] - usual[:, None]) ** 2).sum(1)) + 1e-9
     sent = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(logs.T, "float32"))  # languages x buckets
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, strangeness double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         matrix = sent.value
         for texts in batches:
             if not names:
-                yield pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=range(len(texts)))
+                yield pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "strangeness": 0.0}, index=range(len(texts)))
                 continue
             known = [t if t is not None and any(map(str.isalpha, t)) else None for t in texts]
-            sums = np.tile(matrix[-1].astype("float64"), (len(known), 1))
+            sums, sizes = np.tile(matrix[-1].astype("float64"), (len(known), 1)), np.zeros(len(known))
             for text, begin, buckets in grams(known, CELLS // max(4, len(names))):
                 np.add.at(sums, text, np.add.reduceat(matrix[buckets].sum(1), begin, axis=0, dtype="float64"))
+                np.add.at(sizes, text, np.add.reduceat((buckets > 0).sum(1), begin))
             best = sums.argmax(1)
             score = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
+            mean = (sums[np.arange(len(best)), best] - matrix[-1][best]) / np.maximum(sizes, 1)
+            strange = (usual[best] - mean) / spread[best] * np.sqrt(np.minimum(sizes, MOST_GRAMS))
             found = np.array([t is not None for t in known], bool)
-            yield pd.DataFrame({"lang_pred": np.where(found, np.array(names, object)[best], UNKNOWN), "score": np.where(found, score, 0.0)})
+            lang = np.where(found, np.array(names, object)[best], UNKNOWN)
+            yield pd.DataFrame({"lang_pred": lang, "score": np.where(found, score, 0.0), "strangeness": np.where(found, strange, 0.0)})
 
     return predict(F.col(text) if isinstance(text, str) else text)

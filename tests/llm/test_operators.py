@@ -272,6 +272,9 @@ def test_languages_of_unseen_texts(spark):
     found = docs.select("doc_id", languages.language("text", *languages.train(docs, learn), docs).alias("p")).select("doc_id", "p.*").toPandas().set_index("doc_id")
     assert all(found["lang_pred"][i] == ("en", "de")[i % 2] for i in range(80)) and found["score"].between(0, 1).all()
     assert list(found["lang_pred"][[90, 91, 92, 93]]) == ["und", "und", "en", "und"]
+    strange = docs.select("doc_id", languages.language(F.lit("zqx jvk wqz xkj qqv zzx"), *languages.train(docs, learn), docs)["strangeness"].alias("s")).first()["s"]
+    usual = docs.where("doc_id < 80").select(languages.language("text", *languages.train(docs, learn), docs)["strangeness"].alias("s")).toPandas()["s"]
+    assert strange > 3 * usual.max()
     untaught = docs.select(languages.language("text", *languages.train(docs, F.lit(False)), docs).alias("p")).select("p.lang_pred").distinct().collect()
     assert [r[0] for r in untaught] == ["und"]
 

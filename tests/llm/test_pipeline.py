@@ -62,6 +62,17 @@ def test_language_stage_drops_texts_without_letters_alone(spark, folder):
     assert set(ids(docs)) - set(ids(kept)) == {1020, 1021, 1022, 1023}
 
 
+def test_language_stage_drops_gibberish_and_unlearned_languages(spark, folder):
+    rng = np.random.default_rng(11)
+    # Made-up gibberish.
+    noise = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(n)) for n in (10, 80, 300)]
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", "Все люди рождаются свободными и равными в своем достоинстве и правах"]
+    rows = [row(2000 + i, t, None) for i, t in enumerate([*noise, *foreign])]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").unionByName(spark.createDataFrame(rows, DOCS))
+    kept = ids(corpus_pipeline.keep_known_languages(spark, docs, folder))
+    assert not [i for i in kept if i >= 2000] and {*range(300), 1000, 1030} <= set(kept)
+
+
 def test_near_copy_stage_keeps_one_row_of_each_group(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id is null or doc_id < 200 or doc_id >= 1000")
     kept = corpus_pipeline.drop_near_copies(spark, docs, folder)
