@@ -1,13 +1,16 @@
 """Find secrets in text: fixed patterns, and a character network for what they miss.
 
 Three patterns find assigned passwords and tokens, access key ids, and long hexadecimal
-strings.  Other candidates are runs of key characters that hold a digit.  A convolutional
+strings.  Other candidates are runs of at least eight key characters that hold a digit or
+mixed case, or that follow an assignment sign or a word like "passphrase".  A convolutional
 network reads each candidate with the characters around it and decides whether it is a
-secret.  It learns from labelled findings: candidates that the patterns cover are secrets,
-the others (card numbers, addresses, host names) are not; half of the secrets are
-shown without their surroundings, so that the network also knows them by shape.  A
-validation part calibrates its probabilities and sets the highest threshold that keeps
-the wanted recall.
+secret.  It learns from labelled findings: candidates that the patterns cover are secrets;
+numbers (of cards and phones, dates, network addresses), mail addresses, host names and
+ordinary words are not.  Any other candidate may be a secret of a format that no pattern
+knows, so nothing is learned from it.  Findings with a digit are shown again without their
+surroundings, and secrets among them with those of harmless ones, so that the network also
+knows them by shape.  A validation part calibrates its probabilities and sets the highest threshold that
+keeps the wanted recall.
 
 Spans are in code points, end exclusive.  Null and empty texts have none.  Without
 findings of both kinds there is no network, and only the patterns find secrets.
@@ -28,12 +31,19 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ASSIGN_KEYS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+TELLING = re.compile(r"[0-9]|[a-z][^a-z]*[A-Z]|=[^=]")  # a digit, mixed case or an assignment
+KEY_WORD = r"(?ai:pass|pwd|secret|token|key|credential|auth|login|\bpin\b)"
+AFTER_KEY_WORD = re.compile(KEY_WORD + r"""[a-z]*["']?(?:\s+is)?[\s:="'(]*$""")
+AFTER_SIGN = re.compile(r"""[:=]\s*["'(]?$""")
+NUMBERS = re.compile(r"[+]?[0-9]+(?:[-./][0-9]+)*(?:T[0-9]+)?[-/=]*")
+HOST = re.compile(r"(?:[a-z][a-z-]{0,20}[0-9]{0,3}\.)+[a-z]{2,6}")
+WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,4}+(?![A-Za-z0-9]))[-/_.]*+)+")
 
 KINDS = ("assign", "access", "hex", "model")
 BEFORE, INSIDE, AFTER = 20, 44, 12  # characters that the network reads
-SYMBOLS = 97  # printable ASCII, anything else, nothing
+OWN = 96  # what the codes of a candidate's own characters are higher by than those around it
+SYMBOLS = 2 * OWN + 1  # printable ASCII and anything else, each inside and around; nothing
 WIDTH, FILTERS = 5, 24
 SPAN_TYPE = "array<struct<kind:string,start:long,end:long>>"
 
@@ -51,24 +61,38 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of key characters with a digit, without full stops at their ends."""
-    if not DIGIT.search(text):
-        return []
+    """Runs of key characters that may be secrets, without full stops at their ends."""
     found = []
     for m in CANDIDATE.finditer(text):
-        run = m[0].rstrip(".")
-        if len(run) >= 12 and DIGIT.search(run):
-            found.append((m.start(), m.start() + len(run)))
+        run, start = m[0].rstrip("."), m.start()
+        if len(run) >= 8 and (TELLING.search(run) or announced(text, start)):
+            found.append((start, start + len(run)))
     return found
 
 
+def announced(text: str, start: int) -> bool:
+    """Whether an assignment sign or a key-like word stands before a place."""
+    before = text[max(0, start - BEFORE) : start]
+    return bool(AFTER_SIGN.search(before) or AFTER_KEY_WORD.search(before))
+
+
+def harmless(text: str, start: int, end: int) -> bool:
+    """Whether a candidate is of a kind that is known not to be secret."""
+    run = text[start:end]
+    if AFTER_KEY_WORD.search(text[max(0, start - BEFORE) : start]) or re.search(KEY_WORD, run):
+        return False
+    mail = text[end : end + 1] == "@" or text[max(0, start - 1) : start] == "@"
+    return mail or any(kind.fullmatch(run) for kind in (NUMBERS, HOST, WORDS))
+
+
 def surroundings(text: str, start: int, end: int) -> bytes:
     """The characters before a candidate, its own (of a long one both ends) and those after it."""
     own = text[start:end]
     if len(own) > INSIDE:
         own = own[: INSIDE // 2] + own[-INSIDE // 2 :]
-    line = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + own.ljust(INSIDE, "\0") + text[end : end + AFTER].ljust(AFTER, "\0")
-    return bytes(0 if c == "\0" else ord(c) - 30 if " " <= c <= "~" else 1 for c in line)
+    before, after = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0"), text[end : end + AFTER].ljust(AFTER, "\0")
+    codes = lambda line: (0 if c == "\0" else ord(c) - 30 if " " <= c <= "~" else 1 for c in line)
+    return bytes([*codes(before), *(c and c + OWN for c in codes(own.ljust(INSIDE, "\0"))), *codes(after)])
 
 
 @dataclass
@@ -93,7 +117,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(x) + self.shift, -30, 30)))
 
 
-def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, epochs: int = 12, batch: int = 128) -> Network | None:
+def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, epochs: int = 12, batch: int = 128, least_steps: int = 1000) -> Network | None:
     """Train on four fifths of the findings; calibrate and set the threshold on the rest."""
     if min(y.sum(), (1 - y).sum()) < 10:
         return None
@@ -103,7 +127,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, epochs: int
     net = Network(rng.normal(0, 0.1, (WIDTH, SYMBOLS, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS + 1))
     parts = [net.kernel, net.bias, net.out]
     means, squares, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, least_steps * batch // len(learn))):  # few findings are shown more often
         learn = rng.permutation(learn)
         for lo in range(0, len(learn), batch):
             some = learn[lo : lo + batch]
@@ -139,7 +163,10 @@ def train(docs: DataFrame, findings: int = 6000) -> Network | None:
             for text in batch["text"]:
                 spans = candidates(text)
                 base = base_spans(text) if spans else []
-                rows += [(surroundings(text, a, b), any(s < b and a < e for s, _, e in base)) for a, b in spans]
+                for a, b in spans:
+                    secret = any(s < b and a < e for s, _, e in base)
+                    if secret or harmless(text, a, b):
+                        rows.append((surroundings(text, a, b), secret))
             yield pd.DataFrame(rows, columns=["seen", "secret"])
 
     found = docs.where("text is not null").select("text").mapInPandas(label, "seen binary, secret boolean")
@@ -150,9 +177,14 @@ def train(docs: DataFrame, findings: int = 6000) -> Network | None:
         return None
     x = np.frombuffer(b"".join(rows["seen"]), "uint8").reshape(len(rows), -1).astype("int64")
     y = rows["secret"].to_numpy("float64")
-    bare = x[(y == 1)][::2].copy()
+    own = x[:, BEFORE:-AFTER] - OWN
+    digits = ((own >= ord("0") - 30) & (own <= ord("9") - 30)).any(1)  # letters alone are told by their surroundings
+    bare, moved, other = x[digits], x[digits & (y == 1)], x[y == 0]
     bare[:, :BEFORE], bare[:, -AFTER:] = 0, 0
-    return fit_network(np.vstack([x, bare]), np.append(y, np.ones(len(bare))))
+    if len(other):
+        around = other[np.arange(len(moved)) % len(other)]
+        moved[:, :BEFORE], moved[:, -AFTER:] = around[:, :BEFORE], around[:, -AFTER:]
+    return fit_network(np.vstack([x, bare, moved]), np.concatenate([y, y[digits], np.ones(len(moved))]))
 
 
 def all_spans(texts: list[str | None], net: Network | None) -> list[list[tuple[int, int, int]]]:

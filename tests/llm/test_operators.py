@@ -264,6 +264,30 @@ def test_network_adds_secrets_that_no_pattern_covers(spark):
     assert secret_scan.train(documents(spark, [])) is None
 
 
+def test_network_finds_formats_that_no_pattern_covers(spark):
+    rng = np.random.default_rng(10)
+    draw = lambda letters, n: "".join(rng.choice(list(letters), n))
+    mixed, upper = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", "0123456789ABCDEF"
+    # Made-up credentials, some of a format that no pattern covers, and made-up numbers and addresses.
+    texts = [f'some words password = "{draw(mixed, rng.integers(8, 40))}" and secret: {draw(upper, 40)} end' for _ in range(300)]
+    texts += [f"some words password: {draw('abcdefghijklmnoprstu', rng.integers(8, 24))} end" for _ in range(300)]
+    texts += [f"we saw {draw(upper, 40)} there" for _ in range(900)]
+    texts += [f"card {draw('0123456789', 16)} of user{i}@mail{i % 9}.example.com on 2024-01-{i % 28 + 10} Note: ordinary JavaScript" for i in range(600)]
+    net = secret_scan.train(documents(spark, texts))
+    fresh = [f"we saw {draw(upper, 40)} there" for _ in range(100)]
+    assert sum(map(len, secret_scan.all_spans(fresh, net))) >= 90
+    harmless = [f"card {draw('0123456789', 16)} of anna{i}@mail3.example.com on 2023-07-{i % 18 + 10} Note: ordinary" for i in range(100)]
+    assert sum(map(len, secret_scan.all_spans(harmless, net))) <= 5
+    short = ["pwd: Xk9fQ2Lm", "passphrase: correcthorsebattery"]
+    assert [[t[a:b] for a, _, b in s] for t, s in zip(short, secret_scan.all_spans(short, net), strict=True)] == [["Xk9fQ2Lm"], ["correcthorsebattery"]]
+
+
+def test_candidates_are_short_and_may_lack_digits():
+    # Made-up credentials.
+    text = "an international pwd: Xk9fQ2Lm, passphrase: correcthorsebattery or XkQfLmRtBw everywhere."
+    assert [text[a:b] for a, b in secret_scan.candidates(text)] == ["Xk9fQ2Lm", "correcthorsebattery", "XkQfLmRtBw"]
+
+
 def test_languages_of_unseen_texts(spark):
     english, german = "the house of the brother is where they think", "das haus des bruders ist wo sie denken und schlafen"
     rows = [(i, " ".join(np.random.default_rng(i).permutation((english, german)[i % 2].split())), ("en", "de")[i % 2]) for i in range(80)]
