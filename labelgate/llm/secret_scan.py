@@ -150,7 +150,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, epochs: int
         error = 1 / (1 + np.exp(-np.clip(net.slope * logits + net.shift, -30, 30))) - smooth
         net.slope, net.shift = net.slope - 0.05 * float((error * logits).mean()), net.shift - 0.05 * float(error.mean())
     found = np.sort(net.probability(x[check][truth == 1]))
-    net.threshold = max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 0.5
+    net.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 0.5
     return net
 
 

@@ -282,6 +282,12 @@ def test_network_finds_formats_that_no_pattern_covers(spark):
     assert [[t[a:b] for a, _, b in s] for t, s in zip(short, secret_scan.all_spans(short, net), strict=True)] == [["Xk9fQ2Lm"], ["correcthorsebattery"]]
 
 
+def test_threshold_keeps_the_recall_when_secrets_are_unlikely():
+    same, secret = np.ones((400, 76), "int64"), (np.arange(400) % 10 == 0).astype("float64")
+    net = secret_scan.fit_network(same, secret)
+    assert net.threshold < 0.5 and (net.probability(same[secret == 1]) >= net.threshold).mean() >= 0.98
+
+
 def test_candidates_are_short_and_may_lack_digits():
     # Made-up credentials.
     text = "an international pwd: Xk9fQ2Lm, passphrase: correcthorsebattery or XkQfLmRtBw everywhere."
