@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 
 def fold(key: str | Column, folds: int) -> Column:
@@ -40,6 +41,14 @@ def words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def run_hashes(found: list[bytes], size: int) -> np.ndarray:
+    """XXH64 (seed 42) of each run of ``size`` words, repeats included."""
+    line, n = b" ".join(found), len(found) - size + 1
+    ends = np.cumsum(np.fromiter(map(len, found), "int64", len(found)) + 1)
+    starts, stops = [0, *ends[: n - 1].tolist()], (ends[size - 1 :] - 1).tolist()
+    return np.fromiter((xxh64_intdigest(line[a:b], 42) for a, b in zip(starts, stops, strict=True)), "uint64", n)
+
+
 def runs(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into ranges (first, end) whose sizes add up to ``limit`` or little more."""
     first, total, end = 0, 0, 0

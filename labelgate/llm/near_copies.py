@@ -18,9 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from labelgate.llm.common import runs, words
+from labelgate.llm.common import run_hashes, words
 from labelgate.llm.hamming import as_words, close, compare_tiles, tile_pairs
 from labelgate.session import materialize
 
@@ -28,13 +27,7 @@ from labelgate.session import materialize
 def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
     """XXH64 (seed 42) of each run of ``size`` words, repeats included."""
     found = words(text)
-    if not found:
-        return np.empty(0, "uint64")
-    line, n = b" ".join(found), max(1, len(found) - size + 1)
-    ends = np.cumsum(np.fromiter(map(len, found), "int64", len(found)) + 1)
-    starts = [0, *ends[: n - 1].tolist()]
-    stops = (ends[min(size, len(found)) - 1 :] - 1).tolist()
-    return np.fromiter((xxh64_intdigest(line[a:b], 42) for a, b in zip(starts, stops, strict=True)), "uint64", n)
+    return run_hashes(found, min(size, len(found))) if found else np.empty(0, "uint64")
 
 
 def majority_bits(text: bytes | None, size: int) -> str:

@@ -6,13 +6,29 @@ document (or per piece, or per search result), with digests in place of texts an
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgate.llm import byte_pairs, fingerprints, hidden_markov, languages, near_copies, packing, quality, secret_scan, shards, top_products
+from labelgate.llm import (
+    byte_pairs,
+    clustering,
+    fingerprints,
+    hidden_markov,
+    infill,
+    languages,
+    license_scan,
+    near_copies,
+    packing,
+    quality,
+    secret_scan,
+    shards,
+    top_products,
+)
 from labelgate.llm.common import fold, held_out
+from labelgate.llm.license_texts import NAMES
 from labelgate.session import materialize
 
 SEQUENCE = 2048
@@ -146,3 +162,42 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of equal row counts that each hold the corpus's mixture of sources."""
     placed = shards.interleave(_table(spark, data_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for fill-in-the-middle training, and that it can be put back."""
+    texts = infill.fill_in_middle(infill.store(_table(spark, data_dir, "documents")), seed=1)
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        infill.digest_of("frames").alias("output_sha256"),
+        infill.digest_of(infill.restored("frames", "form")).alias("restored_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the ready-made vectors of 64 components, after five rounds of k-means."""
+    vectors = top_products.integer_vectors(_table(spark, data_dir, "embeddings"), 256).where(F.size("vector") == 64)
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    placed, centroids = clustering.k_means(vectors, 40, 5, first)
+    digests = [(n, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for n, c in enumerate(centroids.tolist())]
+    sums = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # a row per cluster
+    sums = sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    total = placed.agg(F.sum("distance")).scalar().alias("inertia")
+    return placed.join(sums, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", total, "centroid_sha256")
+
+
+def found_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents name or state: places of names, and labels with the notices' too.
+
+    ``score`` is the greatest share of a name or notice that stands in the text.
+    """
+    found = license_scan.find_licenses(_table(spark, data_dir, "documents"))
+    names = F.filter("spans", lambda s: s["template"].isin([name for name, _, _ in NAMES]))
+    listed = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform(names, lambda s: s["first"])
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        listed(names).alias("base_labels"), listed(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
