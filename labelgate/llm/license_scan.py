@@ -91,6 +91,7 @@ def candidates(texts: DataFrame, templates: list[list[bytes]]) -> DataFrame:
     each = found.select("row_key", "first", F.posexplode("runs").alias("at", "run"))
     matched = each.join(F.broadcast(places), "run").withColumn("at", F.col("first") + F.col("at"))
     votes = matched.groupBy("row_key", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.count_distinct("at").alias("votes"))
+    votes = materialize(votes, "license-votes")  # few, and read once for each width below
     of_template = lambda numbers: F.element_at(F.array(*map(F.lit, numbers)), F.col("template") + 1)
     reach = of_template([slack(len(t)) for t in templates])
     votes = votes.where(F.col("votes") >= of_template([len(t) - n + 1 if len(t) <= EXACT else 1 for t, n in zip(templates, size, strict=True)]))
