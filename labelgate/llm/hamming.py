@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+STRIP = 1 << 19  # pairs compared at once
+
 
 def one_bits(fingerprint: str, digits: int) -> Column:
     """Number of one-bits of a hex string."""
@@ -27,7 +29,8 @@ def tile_pairs(fingerprints: DataFrame, digits: int, radius: int, tile: int = 20
     """Pairs of tiles (table, left and right: arrays of fingerprints) that hold every close pair.
 
     ``fingerprints`` has distinct values in its column ``fingerprint``.  A tile is also paired
-    with itself.  Blocks that only one fingerprint has make no tile.
+    with itself.  Blocks that only one fingerprint has make no tile.  A block of more than
+    ``tile`` fingerprints makes tiles of up to about four times as many.
     """
     cuts = np.linspace(0, digits, radius + 2).round().astype(int).tolist()
     blocks = [F.struct(F.lit(t).alias("table"), F.substring("fingerprint", a + 1, b - a).alias("block")) for t, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
@@ -58,12 +61,22 @@ def as_words(fingerprints: list[str]) -> np.ndarray:
     return np.frombuffer(bytes.fromhex("".join(fingerprints)), "uint8").reshape(len(fingerprints), -1)
 
 
-def close(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all pairs of two tiles that differ in at most ``radius`` bits."""
+def close_strips(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of all pairs of two tiles that differ in at most ``radius`` bits, a strip of the first tile at a time."""
     wide = (lambda x: np.ascontiguousarray(x).view("uint64")) if left.shape[1] % 8 == 0 else lambda x: x
     left, right = wide(left), wide(right)
-    far = sum(np.bitwise_count(left[:, None, w] ^ right[None, :, w]).astype("uint16") for w in range(left.shape[1]))
-    return np.nonzero(far <= radius)
+    rows = max(1, STRIP // max(1, len(right)))
+    for lo in range(0, len(left), rows):
+        some = left[lo : lo + rows]
+        far = sum(np.bitwise_count(some[:, None, w] ^ right[None, :, w]).astype("uint16") for w in range(left.shape[1]))
+        a, b = np.nonzero(far <= radius)
+        yield a + lo, b
+
+
+def close(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of all pairs of two tiles that differ in at most ``radius`` bits."""
+    strips = [*close_strips(left, right, radius), (np.empty(0, "int64"),) * 2]
+    return np.concatenate([a for a, _ in strips]), np.concatenate([b for _, b in strips])
 
 
 def compare_tiles(pairs: DataFrame, compare: Callable[[int, list[str], list[str]], pd.DataFrame], schema: str) -> DataFrame:

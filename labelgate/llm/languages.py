@@ -27,7 +27,7 @@ from labelgate.llm.common import partition_sums, runs
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 MOST_GRAMS = 200  # longer texts do not get stricter limits: their topics differ, too
-CELLS = 1 << 22  # numbers looked up at once: characters times languages
+CELLS = 1 << 19  # numbers looked up at once: characters times languages
 
 
 @cache

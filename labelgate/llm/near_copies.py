@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgate.llm.common import run_hashes, words
-from labelgate.llm.hamming import as_words, close, compare_tiles, tile_pairs
+from labelgate.llm.hamming import as_words, close_strips, compare_tiles, tile_pairs
 from labelgate.session import materialize
 
 
@@ -51,22 +51,28 @@ def fingerprint(text: str | Column, size: int = 3) -> Column:
     return simhash((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
+def linked(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The roots of all items once each item of ``a`` is also linked to that of ``b``."""
+    a, b = root[a], root[b]
+    low = np.arange(len(root))
+    while True:
+        lower = low.copy()
+        np.minimum.at(lower, a, low[b])
+        np.minimum.at(lower, b, low[a])
+        lower = lower[lower]
+        if (lower == low).all():
+            return low[root]
+        low = lower
+
+
 def spanning_links(left: list[str], right: list[str], radius: int) -> pd.DataFrame:
     """Links that connect the same fingerprints of two tiles as all their close pairs do, one per fingerprint at most."""
-    a, b = close(as_words(left), as_words(right), radius)
-    b = b + len(left)
     root = np.arange(len(left) + len(right))
-    while True:
-        low = root.copy()
-        np.minimum.at(low, a, root[b])
-        np.minimum.at(low, b, root[a])
-        low = low[low]
-        if (low == root).all():
-            break
-        root = low
+    for a, b in close_strips(as_words(left), as_words(right), radius):
+        root = linked(root, a, b + len(left))
     names = np.array([*left, *right], dtype=object)
-    linked = np.flatnonzero(names != names[root])
-    return pd.DataFrame({"a": names[linked], "b": names[root[linked]]})
+    moved = np.flatnonzero(names != names[root])
+    return pd.DataFrame({"a": names[moved], "b": names[root[moved]]})
 
 
 def groups(links: DataFrame) -> DataFrame:

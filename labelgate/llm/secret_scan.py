@@ -9,7 +9,7 @@ numbers (of cards and phones, dates, network addresses), mail addresses, host na
 ordinary words are not.  Any other candidate may be a secret of a format that no pattern
 knows, so nothing is learned from it.  Findings with a digit are shown again without their
 surroundings, and secrets among them with those of harmless ones, so that the network also
-knows them by shape.  A validation part calibrates its probabilities and sets the highest threshold that
+knows them by shape.  Of long findings it learns both ends, but it reads long candidates in full.  A validation part calibrates its probabilities and sets the highest threshold that
 keeps the wanted recall.
 
 Spans are in code points, end exclusive.  Null and empty texts have none.  Without
@@ -45,6 +45,7 @@ BEFORE, INSIDE, AFTER = 20, 44, 12  # characters that the network reads
 OWN = 96  # what the codes of a candidate's own characters are higher by than those around it
 SYMBOLS = 2 * OWN + 1  # printable ASCII and anything else, each inside and around; nothing
 WIDTH, FILTERS = 5, 24
+ROWS = 256  # windows read at once
 SPAN_TYPE = "array<struct<kind:string,start:long,end:long>>"
 
 
@@ -86,15 +87,25 @@ def harmless(text: str, start: int, end: int) -> bool:
 
 
 def surroundings(text: str, start: int, end: int) -> bytes:
-    """The characters before a candidate, its own (of a long one both ends) and those after it."""
+    """The characters before a candidate, its own and those after it, as the network's symbols."""
     own = text[start:end]
-    if len(own) > INSIDE:
-        own = own[: INSIDE // 2] + own[-INSIDE // 2 :]
     before, after = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0"), text[end : end + AFTER].ljust(AFTER, "\0")
     codes = lambda line: (0 if c == "\0" else ord(c) - 30 if " " <= c <= "~" else 1 for c in line)
     return bytes([*codes(before), *(c and c + OWN for c in codes(own.ljust(INSIDE, "\0"))), *codes(after)])
 
 
+def both_ends(seen: bytes) -> bytes:
+    """A candidate's symbols, without the middle of a long one."""
+    return seen[: BEFORE + INSIDE // 2] + seen[-AFTER - INSIDE // 2 :]
+
+
+def windows(seen: bytes) -> list[bytes]:
+    """Symbols cut to the width of the network's input, so that each run of ``WIDTH`` lies in one."""
+    size = BEFORE + INSIDE + AFTER
+    last = len(seen) - size
+    return [seen[at : at + size] for at in [*range(0, last, size - WIDTH + 1), last]]
+
+
 @dataclass
 class Network:
     """One convolution over characters, the greatest response of each filter, and a logistic layer."""
@@ -110,11 +121,25 @@ class Network:
         n = x.shape[1] - WIDTH + 1
         return sum(self.kernel[j][x[:, j : j + n]] for j in range(WIDTH)) + self.bias
 
-    def logits(self, x: np.ndarray) -> np.ndarray:
-        return np.maximum(self.respond(x).max(1), 0) @ self.out[:-1] + self.out[-1]
+    def highest(self, x: np.ndarray) -> np.ndarray:
+        """The greatest response of each filter."""
+        return np.concatenate([self.respond(x[lo : lo + ROWS]).max(1) for lo in range(0, len(x), ROWS)] or [np.empty((0, FILTERS))])
+
+    def logits(self, highest: np.ndarray) -> np.ndarray:
+        return np.maximum(highest, 0) @ self.out[:-1] + self.out[-1]
+
+    def certainty(self, highest: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(highest) + self.shift, -30, 30)))
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(x) + self.shift, -30, 30)))
+        return self.certainty(self.highest(x))
+
+    def read(self, seen: list[bytes]) -> np.ndarray:
+        """The probability that each candidate is a secret; long ones are read in full, in several windows."""
+        cut = [windows(s) for s in seen]
+        x = np.frombuffer(b"".join(w for ws in cut for w in ws), "uint8").reshape(-1, BEFORE + INSIDE + AFTER)
+        first = np.cumsum([0, *map(len, cut[:-1])])
+        return self.certainty(np.maximum.reduceat(self.highest(x), first))
 
 
 def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, epochs: int = 12, batch: int = 128, least_steps: int = 1000) -> Network | None:
@@ -144,12 +169,13 @@ def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, epochs: int
                 m += 0.1 * (g - m)
                 s += 0.001 * (g * g - s)
                 p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    logits, truth = net.logits(x[check]), y[check]
+    highest, truth = net.highest(x[check]), y[check]
+    logits = net.logits(highest)
     smooth = np.where(truth == 1, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
     for _ in range(500):  # Platt's calibration
         error = 1 / (1 + np.exp(-np.clip(net.slope * logits + net.shift, -30, 30))) - smooth
         net.slope, net.shift = net.slope - 0.05 * float((error * logits).mean()), net.shift - 0.05 * float(error.mean())
-    found = np.sort(net.probability(x[check][truth == 1]))
+    found = np.sort(net.certainty(highest[truth == 1]))
     net.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 0.5
     return net
 
@@ -166,7 +192,7 @@ def train(docs: DataFrame, findings: int = 6000) -> Network | None:
                 for a, b in spans:
                     secret = any(s < b and a < e for s, _, e in base)
                     if secret or harmless(text, a, b):
-                        rows.append((surroundings(text, a, b), secret))
+                        rows.append((both_ends(surroundings(text, a, b)), secret))
             yield pd.DataFrame(rows, columns=["seen", "secret"])
 
     found = docs.where("text is not null").select("text").mapInPandas(label, "seen binary, secret boolean")
@@ -195,8 +221,7 @@ def all_spans(texts: list[str | None], net: Network | None) -> list[list[tuple[i
     rest = [(i, a, b) for i, t in enumerate(texts) if t for a, b in candidates(t) if not any(s < b and a < e for s, _, e in out[i])]
     for lo in range(0, len(rest), 2048):
         some = rest[lo : lo + 2048]
-        x = np.frombuffer(b"".join(surroundings(texts[i], a, b) for i, a, b in some), "uint8").reshape(len(some), -1)
-        for (i, a, b), p in zip(some, net.probability(x.astype("int64")), strict=True):
+        for (i, a, b), p in zip(some, net.read([surroundings(texts[i], a, b) for i, a, b in some]), strict=True):
             if p >= net.threshold:
                 out[i].append((a, 3, b))
     return [sorted(spans) for spans in out]

@@ -353,3 +353,13 @@ def test_vocabulary_file_has_what_the_encoder_reads():
     spec = json.loads(open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8").read())
     assert [n["type"] for n in spec["normalizer"]["normalizers"]] == ["NFC", "Replace", "Lowercase"]
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
+
+
+def test_long_candidates_are_read_in_full():
+    rng = np.random.default_rng(0)
+    shape = secret_scan.WIDTH, secret_scan.SYMBOLS, secret_scan.FILTERS
+    net = secret_scan.Network(rng.normal(0, 0.3, shape), rng.normal(0, 0.3, secret_scan.FILTERS), rng.normal(0, 0.3, secret_scan.FILTERS + 1))
+    texts = ["".join(map(chr, rng.integers(33, 127, n))) for n in (8, 43, 44, 45, 115, 116, 117, 3000)]
+    seen = [secret_scan.surroundings(f"key = {t} end", 6, 6 + len(t)) for t in texts]
+    whole = [net.probability(np.frombuffer(s, "uint8")[None])[0] for s in seen]
+    assert np.allclose(net.read(seen), whole)
