@@ -39,6 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     learn = ~held_out("doc_id", 4, 2)
     names, logs = languages.train(docs, learn)
     found, name = with_field(docs, "found", languages.language("text", names, logs, docs))
+    found = materialize(found, "languages")  # each text is classified once, for the limits and for the decision
     guess = F.col(name)
     learned = found.where(learn & (F.col("lang") == guess["lang_pred"])).select(guess["lang_pred"].alias("lang"), guess["strangeness"].alias("s"))
     spans = learned.groupBy("lang").agg(F.percentile_approx("s", 0.999, 10_000).alias("s")).collect()  # one row per language
