@@ -85,7 +85,8 @@ def label_form(label: Column) -> Column:
 
 
 # White space that separates words: space, tab, LF, VT, FF, CR.
-WORD_PATTERN = r"[^ \t\n\x0B\f\r]+[ \t\n\x0B\f\r]*"
+BARE_WORD_PATTERN = r"[^ \t\n\x0B\f\r]+"
+WORD_PATTERN = BARE_WORD_PATTERN + r"[ \t\n\x0B\f\r]*"
 
 
 def words(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from labelgate.operators import corpus
+from labelgate.operators import content_chunks, corpus
 from labelgate.session import fresh_dir
 from labelgate.sources import chunk_files
 from labelgate.sources.tables import read_table
@@ -49,3 +49,8 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk changes between the first and the latest delivery of documents delivered again."""
     return corpus.refresh_document_chunks(read_table(spark, data_dir, "doc_files"))
+
+
+def chunk_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks of every current document, cut where its content says, and which of them are new and must be embedded."""
+    return content_chunks.chunk_by_content(read_table(spark, data_dir, "doc_files"))
