@@ -9,7 +9,7 @@ from labelgate.operators import corpus
 from labelgate.operators import index as ix
 from labelgate.plans import common
 from labelgate.session import fresh_dir
-from labelgate.sources import chunk_files, index_store
+from labelgate.sources import chunk_files, index_store, snapshots
 from labelgate.sources.tables import read_table
 
 INDEX_COLUMNS = ["chunk_id", "path", "chunked_text", "departments", "embedding", "norm"]
@@ -126,6 +126,16 @@ def chunk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.chunk_changes(v0, latest)
 
 
+def chunk_changes_by_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``chunk_changes``, from stored snapshots of which only the differing ranges are read."""
+    v0 = ix.index_entries(read_table(spark, data_dir, "chunk_rows"))
+    latest = ix.entries_at_version(v0, read_table(spark, data_dir, "chunk_edits"))
+    old, new = fresh_dir(spark, "snapshot"), fresh_dir(spark, "snapshot")
+    snapshots.write_snapshot(v0, old)
+    snapshots.write_snapshot(latest, new)
+    return ix.chunk_changes(*snapshots.differing_rows(spark, old, new))
+
+
 def revoked_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the chunks taken away from it between the initial load and the latest version."""
     v0 = ix.index_entries(read_table(spark, data_dir, "chunk_rows"))
