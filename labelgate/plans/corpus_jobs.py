@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from labelgate.operators import content_chunks, corpus
 from labelgate.session import fresh_dir
-from labelgate.sources import chunk_files
+from labelgate.sources import chunk_files, document_table
 from labelgate.sources.tables import read_table
 
 PREPARED_SCHEMA = T.StructType(
@@ -24,8 +24,8 @@ PREPARED_SCHEMA = T.StructType(
 
 
 def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current documents: the latest delivery of each doc_id and how many deliveries it had."""
-    return corpus.upsert_documents(read_table(spark, data_dir, "doc_files"))
+    """The documents table after merging the deliveries: the latest of each doc_id, and how many it had."""
+    return document_table.merge_documents(read_table(spark, data_dir, "doc_files"), fresh_dir(spark, "documents"))
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labelgate.operators import corpus
 from labelgate.operators import index as ix
 from labelgate.plans import common
-from labelgate.session import fresh_dir
+from labelgate.session import fresh_dir, materialize
 from labelgate.sources import chunk_files, index_store, snapshots
 from labelgate.sources.tables import read_table
 
@@ -37,8 +37,8 @@ def chunks_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct chunk row with each problem that would keep it out of the index."""
-    return corpus.validate_chunks(read_table(spark, data_dir, "chunk_rows"))
+    """Quarantine table: every distinct chunk row with each problem that would keep it out of the index."""
+    return materialize(corpus.validate_chunks(read_table(spark, data_dir, "chunk_rows")), "quarantine")
 
 
 def content_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def read_landed_requests(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*REQUEST_COLUMNS)
 
 
-def _write_once(df: DataFrame, folder: str) -> None:
+def write_once(df: DataFrame, folder: str) -> None:
     """Write a batch's rows unless that batch already landed (a replayed batch writes nothing)."""
     if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
@@ -64,7 +64,7 @@ def land_replies(source: DataFrame, table: str, checkpoint: str) -> None:
             F.size("attempt_set").cast("int").alias("attempts"),
             F.col("last.attempt").alias("attempt"),
         )
-        _write_once(rows, f"{table}/batch_id={batch_id}")
+        write_once(rows, f"{table}/batch_id={batch_id}")
 
     query = (
         folded.writeStream.outputMode("update")
@@ -100,7 +100,7 @@ def request_rates(source: DataFrame, table: str, checkpoint: str) -> None:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), "n_requests", "n_invalid")
-        _write_once(rows, f"{table}/batch_id={batch_id}")
+        write_once(rows, f"{table}/batch_id={batch_id}")
 
     query = (
         counts.writeStream.outputMode("update")

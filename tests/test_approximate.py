@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from labelgate.functions.scoring import cosine_scores
+from labelgate.operators.cells import train_cells
 from labelgate.plans import answer_jobs, cell_jobs, common, request_jobs
 
 
@@ -125,3 +126,11 @@ def test_repeated_vectors_still_give_all_cells(spark):
     distinct = rng.normal(size=(100, 8)).tolist()
     rows = [(distinct[i % 100 if i % 20 == 0 else 0],) for i in range(1000)] + [(v,) for v in distinct]
     assert len(cells.train_centroids(spark.createDataFrame(rows, "embedding array<double>"), 64, 5)) == 64
+
+
+def test_every_cell_is_filled_when_there_are_enough_directions(spark):
+    directions = np.random.default_rng(2).random((80, 6))
+    rows = [((direction * length).tolist(), 1.0) for direction in directions for length in range(1, 11)]
+    table, _ = train_cells(spark.createDataFrame(rows, "embedding array<float>, norm double"))
+    members = [r["n_members"] for r in table.collect()]
+    assert len(members) == 64 and min(members) > 0 and sum(members) == 800

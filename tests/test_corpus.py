@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from labelgate.operators import corpus
 from labelgate.sources import chunk_files
-from labelgate.sources.tables import CHUNK_SCHEMA, DOC_FILE_SCHEMA
+from labelgate.sources.document_table import merge_documents
+from labelgate.sources.tables import CHUNK_SCHEMA, DOC_FILE_SCHEMA, read_table
 
 T0 = datetime.datetime(2026, 1, 1)
 T1 = datetime.datetime(2026, 2, 1)
@@ -137,3 +138,14 @@ def test_attach_acl(spark):
     labels = spark.createDataFrame([("d/1", "HR"), ("d/1", "HR")], "path string, departments string")
     got = sorted((r.path, r.chunk_seq, r.departments) for r in corpus.attach_acl(chunks, labels).collect())
     assert got == [("d/1", 0, "HR"), ("d/1", 1, "HR"), ("d/2", 0, None)]
+
+
+def test_documents_table_is_merged_in_any_order_and_again(spark, data_root, scratch):
+    deliveries = read_table(spark, f"{data_root}/sf0.01", "doc_files")
+    newer = F.col("modified_at") > F.lit("2024-06-01").cast("timestamp_ntz")
+    late = F.pmod(F.xxhash64("doc_id", "modified_at"), F.lit(2)) == 0
+    for batch in (deliveries.where(newer | late), deliveries.where(~late), deliveries, deliveries.where(late)):
+        table = merge_documents(batch, f"{scratch}/documents")
+    whole = corpus.upsert_documents(deliveries)
+    assert table.columns == whole.columns
+    assert table.exceptAll(whole).isEmpty() and whole.exceptAll(table).isEmpty()

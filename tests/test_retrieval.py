@@ -181,3 +181,11 @@ def test_few_requests_travel_to_the_label_folders_they_ask_for(spark, corpus, se
     assert len(exchanges) == 1 and "request_id" in exchanges[0]
     monkeypatch.setattr(retrieval, "MAX_CARRIED_QUERIES", 0)
     assert rows(retrieval.retrieve(searches, index, 5, on_missing="deny")) == rows(hits)
+
+
+def test_a_search_for_one_text_takes_a_filter_and_columns(spark, data_root):
+    from labelgate.plans import retrieval_jobs
+
+    found = retrieval_jobs.similarity_search(spark, f"{data_root}/sf0.01", "travel budget", k=3, columns=("departments", "chunk_id"), departments=["Operations"])
+    assert found.columns == ["rank", "departments", "chunk_id", "score"]
+    assert [(r["rank"], r["departments"]) for r in found.orderBy("rank").collect()] == [(n, "Operations") for n in (1, 2, 3)]
