@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgate.operators import evaluation, generation, prompts, retrieval
+from labelgate.operators import evaluation, generation, merged_context, prompts, retrieval
 from labelgate.operators.requests import extract_question, valid_requests
 from labelgate.plans import common
 from labelgate.session import fresh_dir, materialize
@@ -49,6 +49,12 @@ def format_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return contexts(searches, idx, hits)
 
 
+def merge_overlapping_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's context with overlapping hits joined, so that no shared passage stands in it twice."""
+    _, searches, idx, hits = _served(spark, data_dir)
+    return merged_context.merge_overlapping_hits(searches, retrieval.project_hits(hits, idx))
+
+
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's chat prompt: instructions with the context, then the question."""
     reqs, searches, idx, hits = _served(spark, data_dir)
