@@ -4,7 +4,7 @@ The index is two growing tables: chunks with their vectors, and one row for each
 accepted delivery of a document.  A batch first adds all its chunks under a new load id
 and then the rows of its documents, which name that load.  Readers take the chunks that a
 document's latest row names, so a document changes from one version to the next with
-a single row, and a batch costs what it delivers, not the size of the index.
+a single row.  A batch embeds only what it delivers; it also reads the keys of the whole store.
 
 Deliveries not newer than what the index has of a document are left out before any
 work is done on them.  That makes late, repeated and replayed deliveries harmless, and a
