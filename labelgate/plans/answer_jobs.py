@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgate.operators import evaluation, generation, merged_context, prompts, retrieval
+from labelgate.operators import evaluation, generation, merged_context, prompts, raters, retrieval
 from labelgate.operators.requests import extract_question, valid_requests
+from labelgate.operators.varied_hits import varied_hits as choose_varied_hits
 from labelgate.plans import common
 from labelgate.session import fresh_dir, materialize
 from labelgate.sources.tables import read_table
@@ -55,6 +56,11 @@ def merge_overlapping_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_context.merge_overlapping_hits(searches, retrieval.project_hits(hits, idx))
 
 
+def varied_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, passages that fit the question but differ from each other, within 2,000 words."""
+    return choose_varied_hits(common.searches(spark, data_dir), common.index(spark, data_dir), K, budget=2000)
+
+
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's chat prompt: instructions with the context, then the question."""
     reqs, searches, idx, hits = _served(spark, data_dir)
@@ -162,6 +168,13 @@ def ndcg_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ndcg_at_5(searches, hits, read_table(spark, data_dir, "relevance_marks"))
 
 
+def rater_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rater gives which grade for which true grade; the judged chunks' probable grades are stored."""
+    rates, grades = raters.rater_error_rates(read_table(spark, data_dir, "relevance_marks"))
+    grades.write.mode("errorifexists").parquet(fresh_dir(spark, "probable-grades"))
+    return rates
+
+
 def retrieval_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean retrieval quality overall and per single requested label."""
     _, searches, _, hits = _served(spark, data_dir)
