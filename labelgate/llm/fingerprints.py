@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgate.llm.common import words
-from labelgate.llm.hamming import as_words, close, compare_tiles, tile_pairs
 from labelgate.session import materialize
 
 BITS = 256
+RADIUS = 31  # texts that share four in five of their runs of five words differ in 9 to 29 bits, hardly ever in more
+STRIP = 1 << 17  # pairs compared at once
 NEXT_SCHEMA = (
     "part int, edge string, doc_id long, text string, n_chars long, "
     "edited string, fingerprint string, edited_fingerprint string, next_fingerprint string"
@@ -117,22 +118,58 @@ def close_edges(found: DataFrame) -> DataFrame:
     return sides.mapInPandas(compare, columns)
 
 
-def neighbours(fingerprints: DataFrame, radius: int) -> DataFrame:
+def neighbours(fingerprints: DataFrame, radius: int = RADIUS, rows: int = 1 << 18) -> DataFrame:
     """How many other distinct fingerprints lie within ``radius`` bits of each (rows: those with any).
 
-    A pair that shares several blocks counts in the first table where it does.
+    Two that differ in at most ``radius`` bits agree on one of ``radius + 1`` blocks of bytes.
+    One table per block brings them together; a pair counts in the first table where it agrees.
+    Each table is cut by the first digit of its block, and beyond ``rows`` fingerprints into
+    parts of which every two meet.  A small radius makes long blocks and few comparisons: with 31
+    bits an eighth of all pairs are compared, with 15 bits one in 4,000.
     """
-    digits = BITS // 4
-    cuts = np.linspace(0, digits, radius + 2).round().astype(int)
-
-    def count(table: int, left: list[str], right: list[str]) -> pd.DataFrame:
-        a, b = close(as_words(left), as_words(right), radius)
-        keep = np.array([left[i] < right[j] if left == right else True for i, j in zip(a, b, strict=True)], bool)
-        for lo, hi in zip(cuts[:table], cuts[1 : table + 1], strict=True):
-            keep &= np.array([left[i][lo:hi] != right[j][lo:hi] for i, j in zip(a, b, strict=True)], bool)
-        names = [left[i] for i in a[keep]] + [right[j] for j in b[keep]]
-        return pd.Series(names, dtype="object").value_counts().rename_axis("fingerprint").reset_index(name="n")
+    if not 0 <= radius < BITS // 8:
+        raise ValueError(f"the radius must be below {BITS // 8} bits")
+    cuts = np.linspace(0, BITS // 8, radius + 2).round().astype(int).tolist()
+
+    def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        table, _, low, high = key
+        bits = np.frombuffer(b"".join(group["bits"]), "uint8").reshape(-1, BITS // 8)
+        part = group["part"].to_numpy()
+        near = np.zeros(len(bits), "int64")
+        blocks = np.ascontiguousarray(bits[:, cuts[table] : cuts[table + 1]])
+        order = np.argsort(blocks.view(f"V{blocks.shape[1]}").ravel(), kind="stable")
+        changes = np.flatnonzero((blocks[order[1:]] != blocks[order[:-1]]).any(1)) + 1
+        for same in np.split(order, changes):
+            left = same[part[same] == low]
+            right = left if low == high else same[part[same] == high]
+            for a, b in close_pairs(bits[left], bits[right], radius):
+                agree = np.logical_and.reduceat(bits[left[a]] == bits[right[b]], cuts[:-1], axis=1)
+                keep = ~agree[:, :table].any(1) & ((a < b) | (low != high))
+                near += np.bincount(left[a[keep]], minlength=len(near)) + np.bincount(right[b[keep]], minlength=len(near))
+        found = np.flatnonzero(near)
+        return pd.DataFrame({"bits": group["bits"].to_numpy()[found], "n": near[found]})
 
     distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
-    found = compare_tiles(tile_pairs(distinct, digits, radius), count, "fingerprint string, n long")
-    return found.groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
+    places = [F.struct(F.lit(t).alias("table"), F.substring("fingerprint", 2 * at + 1, 1).alias("digit")) for t, at in enumerate(cuts[:-1])]
+    placed = distinct.select(F.unhex("fingerprint").alias("bits"), F.inline(F.array(*places)))
+    parts = placed.groupBy("table", "digit").agg(F.ceil(F.count("*") / rows).alias("parts"))  # at most 16 rows per table
+    split = placed.join(F.broadcast(parts), ["table", "digit"]).withColumn("part", F.pmod(F.xxhash64("bits"), "parts"))
+    met = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    pairs = met.select("table", "digit", "bits", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    found = pairs.groupBy("table", "digit", "low", "high").applyInPandas(count, "bits binary, n long")
+    return found.groupBy(F.lower(F.hex("bits")).alias("fingerprint")).agg(F.sum("n").alias("n_near"))
+
+
+def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of all pairs of two sets of fingerprints within ``radius`` bits, some at a time.
+
+    Half of the bits rule out nearly all pairs, so the rest are counted for few.
+    """
+    left, right = left.view("uint64"), right.view("uint64")
+    step = max(1, STRIP // max(1, len(right)))
+    for lo in range(0, len(left), step):
+        some = left[lo : lo + step]
+        far = np.bitwise_count(some[:, None, 0] ^ right[:, 0]) + np.bitwise_count(some[:, None, 1] ^ right[:, 1])
+        a, b = np.nonzero(far <= radius)
+        keep = np.bitwise_count(some[a] ^ right[b]).sum(1) <= radius
+        yield a[keep] + lo, b[keep]

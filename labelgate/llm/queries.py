@@ -33,6 +33,7 @@ from labelgate.session import materialize
 
 SEQUENCE = 2048
 END_ID = 1
+SALTS = 32
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,7 +89,7 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and how like it is to an edited copy and to the next document.
 
-    ``n_near`` counts the other distinct fingerprints within 7 of 256 bits.
+    ``n_near`` counts the other distinct fingerprints within 31 of 256 bits.
     """
     compared = fingerprints.compared_with_next(_table(spark, data_dir, "documents"))
     digest = F.sha2(F.col("edited").cast("binary"), 256)
@@ -96,14 +97,16 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"]
     edges = fingerprints.close_edges(stored).withColumn("edited_sha256", digest)
     every = stored.where("edge is null").select(columns).unionByName(edges.select(columns))
-    near = fingerprints.neighbours(every, radius=7)
+    near = fingerprints.neighbours(every)
 
     def alike(other: str) -> Column:
         """The cosine that ``likeness`` estimates, over the differing bits of two columns."""
         bits = [F.bit_count(_chunk("fingerprint", at).bitwiseXOR(_chunk(other, at))) for at in range(0, 64, 16)]
         return F.greatest(F.lit(0.0), F.cos(sum(bits[1:], bits[0]) * F.pi() / fingerprints.BITS))
 
-    rows = every.join(near, "fingerprint", "left")
+    # Copies of one text may be a third of all rows: they are spread over several tasks.
+    near = near.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = every.withColumn("salt", F.pmod(F.xxhash64("doc_id", "edited_sha256"), F.lit(SALTS)).cast("int")).join(near, ["fingerprint", "salt"], "left")
     return rows.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         alike("edited_fingerprint").alias("near_edited"), alike("next_fingerprint").alias("near_next"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import random
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -192,17 +193,28 @@ def test_texts_are_compared_with_the_next_one(spark):
         assert row.edited_fingerprint == fingerprints.simhash(row.edited.encode())
 
 
-def test_block_tables_find_every_close_fingerprint(spark):
+@pytest.mark.parametrize(("radius", "rows"), [(7, 1 << 18), (31, 1 << 18), (31, 4), (0, 100)])
+def test_block_tables_find_every_close_fingerprint(spark, radius, rows):
     rng = np.random.default_rng(4)
     prints = {int.from_bytes(rng.bytes(32)) for _ in range(40)}
     for p in list(prints)[:10]:
-        prints |= {p ^ sum(1 << int(b) for b in rng.choice(256, n, replace=False)) for n in (1, 3, 7, 9)}
+        prints |= {p ^ sum(1 << int(b) for b in rng.choice(256, n, replace=False)) for n in (1, 3, 7, 9, 20, 31, 32)}
     names = [f"{p:064x}" for p in prints]
-    expected = Counter(x for a, b in combinations(names, 2) if (int(a, 16) ^ int(b, 16)).bit_count() <= 7 for x in (a, b))
-    found = fingerprints.neighbours(spark.createDataFrame([(n,) for n in names], "fingerprint string"), 7)
+    expected = Counter(x for a, b in combinations(names, 2) if (int(a, 16) ^ int(b, 16)).bit_count() <= radius for x in (a, b))
+    found = fingerprints.neighbours(spark.createDataFrame([(n,) for n in names], "fingerprint string"), radius, rows)
     assert {r["fingerprint"]: r["n_near"] for r in found.collect()} == expected
 
 
+def test_search_finds_edited_copies(spark):
+    rng = random.Random(8)
+    vocabulary = [f"word{n}" for n in range(5000)]
+    texts = [[rng.choice(vocabulary) for _ in range(400)] for _ in range(60)]
+    copies = [[*t[:100], "changed", *t[101:300], "again", *t[301:]] for t in texts[:20]]
+    names = [fingerprints.simhash(" ".join(t).encode()) for t in texts + copies]
+    found = fingerprints.neighbours(spark.createDataFrame([(n,) for n in names], "fingerprint string")).collect()
+    assert {r["fingerprint"]: r["n_near"] for r in found} == dict.fromkeys(names[:20] + names[60:], 1)
+
+
 def test_near_copies_equal_all_comparisons(spark):
     rng = np.random.default_rng(5)
     texts = [*TEXTS]
