@@ -220,8 +220,8 @@ def publish_changes(root: str, changes: DataFrame, embedder=None) -> DataFrame:
     return index_store.read_index(spark, root, current + 1)
 
 
-def index_as_of(root: str, edits: DataFrame, max_version: int, embedder=None) -> DataFrame:
-    """The entries as they stood at one commit version; nothing is published."""
+def index_as_of(root: str, edits: DataFrame, max_version: int | None, embedder=None) -> DataFrame:
+    """The entries as they stood at one commit version (None: the last); nothing is published."""
     spark = edits.sparkSession
     embedder = embedder or LexicalEmbedder()
     check_embedder(spark, root, embedder)
