@@ -73,12 +73,6 @@ def close_strips(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[t
         yield a + lo, b
 
 
-def close(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all pairs of two tiles that differ in at most ``radius`` bits."""
-    strips = [*close_strips(left, right, radius), (np.empty(0, "int64"),) * 2]
-    return np.concatenate([a for a, _ in strips]), np.concatenate([b for _, b in strips])
-
-
 def compare_tiles(pairs: DataFrame, compare: Callable[[int, list[str], list[str]], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``compare(table, left, right)`` to every pair of tiles."""
 

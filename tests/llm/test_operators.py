@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from labelgate.llm import byte_pairs, fingerprints, hidden_markov, languages, near_copies, packing, quality, secret_scan, shards, top_products
 from labelgate.llm.common import held_out, runs
-from labelgate.llm.hamming import as_words, close
+from labelgate.llm.hamming import as_words, close_strips
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 DOCS = "doc_id long, text string, lang string, source string, score string, found string"
@@ -250,7 +250,7 @@ def test_spanning_links_connect_what_all_pairs_do():
     rng = np.random.default_rng(6)
     left, right = ([f"{x:016x}" for x in set(rng.integers(0, 64, 12).tolist())] for _ in range(2))
     links = near_copies.spanning_links(left, right, 1)
-    a, b = close(as_words(left), as_words(right), 1)
+    a, b = map(np.concatenate, zip(*close_strips(as_words(left), as_words(right), 1), strict=True))
     assert len(links) < len(left) + len(right) and (len(links) > 0) == any(left[i] != right[j] for i, j in zip(a, b, strict=True))
 
 
