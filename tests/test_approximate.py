@@ -1,6 +1,7 @@
 """Approximate reports stay within their stated error on the sf0.01 tables, and cells reach a fixed point."""
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -134,3 +135,11 @@ def test_every_cell_is_filled_when_there_are_enough_directions(spark):
     table, _ = train_cells(spark.createDataFrame(rows, "embedding array<float>, norm double"))
     members = [r["n_members"] for r in table.collect()]
     assert len(members) == 64 and min(members) > 0 and sum(members) == 800
+
+
+def test_scaling_a_vector_takes_time_in_proportion_to_its_length(spark):
+    from labelgate.operators.cells import unit_vector
+
+    start = time.monotonic()
+    row = spark.range(1).selectExpr("transform(sequence(1, 30000), x -> 2.0f) AS embedding").select(unit_vector().alias("unit")).first()
+    assert np.allclose(row["unit"], 30000**-0.5) and time.monotonic() - start < 20
