@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from labelgate.functions.scoring import cosine_scores
 from labelgate.operators.cells import train_cells
@@ -143,3 +144,16 @@ def test_scaling_a_vector_takes_time_in_proportion_to_its_length(spark):
     start = time.monotonic()
     row = spark.range(1).selectExpr("transform(sequence(1, 30000), x -> 2.0f) AS embedding").select(unit_vector().alias("unit")).first()
     assert np.allclose(row["unit"], 30000**-0.5) and time.monotonic() - start < 20
+
+
+def test_a_block_gets_a_request_once_for_all_the_cells_it_probes(spark):
+    from labelgate.operators.cells import route_probes
+    from labelgate.operators.retrieval import key_ranges
+
+    entries = spark.range(1200).selectExpr("if(id % 4 = 3, null, concat('l', id % 4)) AS label", "cast(id % 10 AS int) AS cell")
+    ranges = key_ranges(entries, F.struct("label", "cell"), 100)
+    asked = spark.createDataFrame([(1, ["l1"], [0, 2, 4, 5]), (2, None, [1, 3, 77]), (3, ["nobody"], [1])], "request_id long, allowed array<string>, cells array<int>")
+    found = sorted((r["request_id"], r["gb"]) for r in route_probes(asked, F.col("allowed"), ranges).collect())
+    spans = [(r["key"]["label"], r["key"]["cell"], range(r["first_block"], r["last_block"] + 1)) for r in ranges.collect()]
+    wanted = {(1, b) for label, cell, blocks in spans if label == "l1" and cell in (0, 2, 4, 5) for b in blocks}
+    assert found == sorted(wanted | {(2, b) for _, cell, blocks in spans if cell in (1, 3) for b in blocks})

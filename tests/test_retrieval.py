@@ -189,3 +189,11 @@ def test_a_search_for_one_text_takes_a_filter_and_columns(spark, data_root):
     found = retrieval_jobs.similarity_search(spark, f"{data_root}/sf0.01", "travel budget", k=3, columns=("departments", "chunk_id"), departments=["Operations"])
     assert found.columns == ["rank", "departments", "chunk_id", "score"]
     assert [(r["rank"], r["departments"]) for r in found.orderBy("rank").collect()] == [(n, "Operations") for n in (1, 2, 3)]
+
+
+def test_routing_never_sends_the_requests_through_the_driver(spark):
+    entries = spark.range(100000).selectExpr("concat('l', id % 50) AS label")
+    asked = spark.range(1).selectExpr("id AS request_id", "array('l1') AS allowed")
+    routed = retrieval.route_by_keys(asked, F.col("allowed"), retrieval.key_ranges(entries, F.col("label"), 100))
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
