@@ -3,18 +3,22 @@
 The default embedder is feature hashing (Weinberger et al., 2009): the text is
 lower-cased, split into maximal runs of Unicode letters and numbers, and each
 token adds one to the bucket given by the first eight hex digits of its MD5,
-modulo the dimension.  Tokens and buckets are computed with Spark built-ins;
-only the final per-row histogram runs as an Arrow-batched NumPy helper.
+modulo the dimension.  Tokens are found with Spark built-ins; an Arrow-batched
+NumPy helper counts them, and hashes each distinct token of its batch once.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # Lexical embedding settings: tokens are runs of letters (L) and numbers (N).
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -42,31 +46,45 @@ def token_buckets(text: Column, dim: int = DIMENSION) -> Column:
     return F.transform(F.coalesce(tokens(text), F.array().cast("array<string>")), lambda t: token_bucket(t, dim))
 
 
-def _histogram(buckets: pd.Series, dim: int) -> pd.DataFrame:
-    n = len(buckets)
-    lengths = np.fromiter((0 if b is None else len(b) for b in buckets), dtype=np.int64, count=n)
-    if lengths.sum():
-        flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets if b is not None and len(b)])
-        rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-        dense = np.bincount(rows * dim + flat, minlength=n * dim).reshape(n, dim).astype(np.float64)
-    else:
-        dense = np.zeros((n, dim), dtype=np.float64)
-    norms = np.sqrt((dense * dense).sum(axis=1))
-    vectors = np.empty(n, dtype=object)
-    for i, row in enumerate(dense.astype(np.float32)):
-        vectors[i] = row
-    return pd.DataFrame({"embedding": vectors, "norm": norms})
-
-
-@pandas_udf(VECTOR_TYPE)
-def bucket_histogram(buckets: pd.Series) -> pd.DataFrame:
+COUNTED_AT_ONCE = 512  # texts whose tokens a task counts together
+
+
+def count_vectors(lists: pa.Array, bucket_of: Callable[[pa.Array], np.ndarray], dim: int = DIMENSION) -> pa.Array:
+    """Bucket counts and their Euclidean norm for each list of tokens or buckets (zeros for null), a bounded number at a time."""
+    counts, norms = np.zeros((len(lists), dim), np.float32), np.zeros(len(lists))
+    for start in range(0, len(lists), COUNTED_AT_ONCE):
+        some = lists.slice(start, COUNTED_AT_ONCE)
+        sizes = pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)
+        at = np.repeat(np.arange(len(some), dtype=np.int64) * dim, sizes) + bucket_of(some.flatten())
+        dense = np.bincount(at, minlength=len(some) * dim).reshape(-1, dim).astype(np.float64)
+        counts[start : start + len(some)] = dense
+        norms[start : start + len(some)] = np.sqrt((dense * dense).sum(axis=1))
+    ends = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * dim)
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(counts.ravel())), pa.array(norms)], ["embedding", "norm"])
+
+
+def buckets_of_tokens(tokens: pa.Array, dim: int = DIMENSION) -> np.ndarray:
+    """``token_bucket`` of every token; each distinct one is hashed once."""
+    coded = tokens.cast(pa.binary()).dictionary_encode()
+    buckets = [int.from_bytes(hashlib.md5(t).digest()[:4], "big") % dim for t in coded.dictionary.to_pylist()]
+    return np.asarray(buckets, dtype=np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+
+
+@arrow_udf(VECTOR_TYPE)
+def bucket_histogram(buckets: pa.Array) -> pa.Array:
     """Dense 256-bucket count vector and its Euclidean norm for each row's bucket array."""
-    return _histogram(buckets, DIMENSION)
+    return count_vectors(buckets, lambda flat: flat.to_numpy(zero_copy_only=False))
+
+
+@arrow_udf(VECTOR_TYPE)
+def token_histogram(words: pa.Array) -> pa.Array:
+    """The same for each row's token array."""
+    return count_vectors(words, buckets_of_tokens)
 
 
 def lexical_vector(text: Column) -> Column:
     """struct(embedding array<float>, norm double) of a text under the lexical embedder."""
-    return bucket_histogram(token_buckets(text))
+    return token_histogram(tokens(text))
 
 
 def content_hash(text: Column) -> Column:
