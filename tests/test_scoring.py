@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from labelgate.functions import scoring
 from labelgate.functions.scoring import cosine_scores, top_chunks_in_block, top_vectors_in_block
 
 
@@ -51,3 +52,23 @@ def test_a_task_never_holds_the_scores_of_all_its_pairs(vectors):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100 << 20
+
+
+def test_questions_without_words_do_not_have_every_entry_scored(monkeypatch):
+    entries, queries = block(6000, 40)
+    queries["qtokens"], queries["allowed"] = [np.empty(0, "int64")] * 40, None
+    rounded = []
+    plain = scoring.round_half_up
+    monkeypatch.setattr(scoring, "round_half_up", lambda x: rounded.append(x.size) or plain(x))
+    found = top_chunks_in_block(entries, queries, 5)
+    assert sum(rounded) < 6000 * 40 / 4
+    assert found.groupby("request_id")["chunk_id"].agg(list).tolist() == [[f"{i:05d}" for i in range(5)]] * 40
+
+
+def test_hits_across_slices_keep_order_and_ties():
+    entries, queries = block(3000, 30)
+    entries.loc[[5, 1500, 2900], "embedding"] = pd.Series([np.eye(256, dtype="float32")[7]] * 3, index=[5, 1500, 2900])
+    entries.loc[[5, 1500, 2900], "norm"] = 1.0
+    queries["qtokens"], queries["allowed"] = [np.array([7])] * 30, None
+    found = top_chunks_in_block(entries, queries, 2)
+    assert found.groupby("request_id")["chunk_id"].agg(list).tolist() == [["00005", "01500"]] * 30
