@@ -197,3 +197,9 @@ def test_routing_never_sends_the_requests_through_the_driver(spark):
     routed = retrieval.route_by_keys(asked, F.col("allowed"), retrieval.key_ranges(entries, F.col("label"), 100))
     plan = routed._jdf.queryExecution().executedPlan().toString()
     assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_a_large_index_has_few_blocks_to_send_each_request_to(spark):
+    n = 4_000_000
+    assert n / retrieval.choose_block_rows(spark.range(n)) < 200
+    assert retrieval.choose_block_rows(spark.range(1000)) == retrieval.MIN_BLOCK_ROWS
