@@ -72,3 +72,35 @@ def test_hits_across_slices_keep_order_and_ties():
     queries["qtokens"], queries["allowed"] = [np.array([7])] * 30, None
     found = top_chunks_in_block(entries, queries, 2)
     assert found.groupby("request_id")["chunk_id"].agg(list).tolist() == [["00005", "01500"]] * 30
+
+
+def test_short_questions_meet_many_entries_without_a_matrix_product(monkeypatch):
+    entries, queries = block(3000, 200)
+    entries["embedding"] = entries["embedding"].sample(frac=1, random_state=1).to_list()
+    entries["norm"] = [float(np.sqrt((v.astype("float64") ** 2).sum())) for v in entries["embedding"]]
+    queries["allowed"] = None
+    queries.at[7, "qtokens"] = np.arange(100)
+    multiplied = []
+    plain = scoring.top_pairs
+    monkeypatch.setattr(scoring, "top_pairs", lambda q, *rest: multiplied.append(len(q)) or plain(q, *rest))
+    found = top_chunks_in_block(entries, queries, 5)
+    assert sum(multiplied) < 60
+    monkeypatch.setattr(scoring, "SHORT_QUERIES", 1 << 20)
+    order = ["request_id", "score", "chunk_id"]
+    same = [f.sort_values(order).reset_index(drop=True) for f in (found, top_chunks_in_block(entries, queries, 5))]
+    pd.testing.assert_frame_equal(*same)
+
+
+def test_entries_that_never_changed_are_found_beside_those_of_a_time():
+    entries, queries = block(400, 20)
+    times = pd.Series(pd.NaT, index=entries.index, dtype="datetime64[ns]")
+    entries["since"], entries["until"] = times.where(entries.index % 4 > 0, pd.Timestamp("2026-03-02")), times
+    queries["allowed"], queries["at"] = None, [pd.Timestamp("2026-03-01"), pd.Timestamp("2026-03-03")] * 10
+    found = top_chunks_in_block(entries, queries, 5)
+    best = found.sort_values(["score", "chunk_id"], ascending=[False, True]).groupby("request_id").head(5)
+    for parity, current in enumerate((entries[entries["since"].isna()], entries)):
+        some = queries[queries.index % 2 == parity]
+        wanted = top_chunks_in_block(current.drop(columns=["since", "until"]), some, 5)
+        mine = best[best["request_id"].isin(some["request_id"])]
+        keys = ["request_id", "chunk_id"]
+        pd.testing.assert_frame_equal(mine.sort_values(keys).reset_index(drop=True), wanted.sort_values(keys).reset_index(drop=True))
