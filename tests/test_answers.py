@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelgate.operators import generation, prompts
+from labelgate.plans import answer_jobs
 from labelgate.sources.tables import MODEL_REPLY_SCHEMA
 
 
@@ -99,3 +100,21 @@ def test_parse_responses(spark):
     assert outcomes[(429, 1)].n_requests == 1
     q = {r.status: r for r in generation.latency_quantiles(df).collect()}
     assert q[429].n_calls == 1 and q[429].p50 == 7
+
+
+def test_only_judged_requests_are_searched_for_their_quality(spark, scratch, monkeypatch):
+    marks = "request_id long, chunk_id string, grade int, rater string, marked_at timestamp_ntz"
+    made = spark.createDataFrame([(2, "a", 2, "r", None), (2, "a", 1, "s", None), (9, "a", 1, "r", None)], marks)
+    made.withColumn("marked_at", F.lit("2026-03-01").cast("timestamp_ntz")).write.parquet(f"{scratch}/relevance_marks.parquet")
+    searched = []
+
+    def retrieve(searches, *_):
+        searched.append([r.request_id for r in searches.collect()])
+        return searches.select("request_id", F.lit(1).alias("rank"), F.lit("a").alias("chunk_id"), F.lit("p").alias("path"), F.lit(1.0).alias("score"))
+
+    for name, value in {"requests": None, "searches": spark.range(1, 5).withColumnRenamed("id", "request_id"), "index": None}.items():
+        monkeypatch.setattr(answer_jobs.common, name, lambda *_, value=value: value)
+    monkeypatch.setattr(answer_jobs.retrieval, "retrieve", retrieve)
+    assert [(r.request_id, r.recall_at_5) for r in answer_jobs.evaluate_retrieval(spark, scratch).collect()] == [(2, 1.0)]
+    assert [(r.request_id, r.ndcg) for r in answer_jobs.ndcg_at_5(spark, scratch).collect()] == [(2, 1.0)]
+    assert searched == [[2], [2]]
